@@ -108,6 +108,38 @@ def orient_rings(rings: list[np.ndarray]) -> list[np.ndarray]:
     return out
 
 
+def _segments_touch(a, b, c, d) -> np.ndarray:
+    """Closed segments a-b (arrays of shape (k, 2)) touch segment c-d (shape (2,))."""
+    def orient(p, q, r):
+        return (q[..., 0] - p[..., 0]) * (r[..., 1] - p[..., 1]) - (q[..., 1] - p[..., 1]) * (r[..., 0] - p[..., 0])
+
+    def on(p, q, r, o):
+        return (o == 0) & (r[..., 0] >= np.minimum(p[..., 0], q[..., 0])) & (r[..., 0] <= np.maximum(p[..., 0], q[..., 0])) \
+            & (r[..., 1] >= np.minimum(p[..., 1], q[..., 1])) & (r[..., 1] <= np.maximum(p[..., 1], q[..., 1]))
+    o1, o2 = orient(a, b, c), orient(a, b, d)
+    o3, o4 = orient(c, d, a), orient(c, d, b)
+    proper = (np.sign(o1) * np.sign(o2) < 0) & (np.sign(o3) * np.sign(o4) < 0)
+    return proper | on(a, b, c, o1) | on(a, b, d, o2) | on(c, d, a, o3) | on(c, d, b, o4)
+
+
+def ring_is_simple(ring: np.ndarray) -> bool:
+    """No two non-adjacent edges of the closed ring share a point."""
+    m = len(ring) - 1
+    a, b = ring[:-1], ring[1:]
+    for j in range(2, m):
+        i = np.arange(0, j - 1)
+        if j == m - 1:
+            i = i[1:]
+        if len(i) and _segments_touch(a[i], b[i], a[j], b[j]).any():
+            return False
+    return True
+
+
+def area_is_valid(rings: list[np.ndarray]) -> bool:
+    """At least one ring; each of 4+ points, non-zero area and without self crossing."""
+    return bool(rings) and all(len(r) >= 4 and _signed_area(r) != 0 and ring_is_simple(r) for r in rings)
+
+
 def _to_rows(rings: list[np.ndarray]) -> list:
     return [[{"x": float(x), "y": float(y)} for x, y in r] for r in rings]
 
@@ -116,15 +148,16 @@ RING_FIELDS = [
     T.StructField("n_ways", T.IntegerType()),
     T.StructField("n_rings", T.IntegerType()),
     T.StructField("rings", RINGS),
+    T.StructField("valid", T.BooleanType()),
 ]
 
 
 def assemble_rings(lines: DataFrame, keys: list[str], points: str = "points") -> DataFrame:
     """Rings per group of ``keys`` from the lines in column ``points``.
 
-    Returns ``keys`` + n_ways (lines with at least 2 points), n_rings and
-    rings (oriented; NULL when no ring closes).  NULL keys form their own
-    group.
+    Returns ``keys`` + n_ways (lines with at least 2 points), n_rings,
+    rings (oriented; NULL when no ring closes) and valid (see
+    ``area_is_valid``).  NULL keys form their own group.
     """
     schema = T.StructType([lines.schema[k] for k in keys] + RING_FIELDS)
     key_names = list(keys)
@@ -134,7 +167,8 @@ def assemble_rings(lines: DataFrame, keys: list[str], points: str = "points") ->
         arrs = [a for a in arrs if len(a) >= 2]
         rings = orient_rings(stitch(arrs))
         row = {k: pdf[k].iloc[0] for k in key_names}
-        row.update(n_ways=len(arrs), n_rings=len(rings), rings=_to_rows(rings) if rings else None)
+        row.update(n_ways=len(arrs), n_rings=len(rings), rings=_to_rows(rings) if rings else None,
+                   valid=area_is_valid(rings))
         return pd.DataFrame([row])
 
     ship_package(lines.sparkSession)

@@ -17,6 +17,7 @@ from ..functions import geometry as G
 from ..functions import tags as TG
 from ..operators.assemble import assemble_rings, closed_line_ring
 from ..operators.spatial_join import covering, parent_frame, point_child
+from ..session import cut
 from ..sources.entities import Snapshot, osm_key
 from ..sources.tables import load
 
@@ -55,13 +56,19 @@ class Areas:
         w = self.s.ways_with_lines.select(F.col("id").alias("member_id"), "points")
         return m.join(w, "member_id", "left").select("relation_id", "member_role", "points")
 
+    @cached_property
+    def all_rings(self) -> DataFrame:
+        """Rings of every relation per member role, assembled once for all area jobs."""
+        return cut(assemble_rings(self.member_ways(self.s.relations, None), ["relation_id", "member_role"]))
+
     def rings_by_role(self, relations: DataFrame, roles: list[str] | None) -> DataFrame:
-        """relation_id, member_role, n_ways, n_rings, rings per relation and role."""
-        return assemble_rings(self.member_ways(relations, roles), ["relation_id", "member_role"])
+        """relation_id, member_role, n_ways, n_rings, rings, valid per relation and role."""
+        r = self.all_rings.join(relations.select(F.col("id").alias("relation_id")), "relation_id", "left_semi")
+        return r if roles is None else r.filter(F.col("member_role").isin(roles))
 
     def rings_together(self, relations: DataFrame, roles: list[str]) -> DataFrame:
         """relation_id, n_ways, n_rings, rings with the ``roles`` stitched together."""
-        return assemble_rings(self.member_ways(relations, roles).drop("member_role"), ["relation_id"])
+        return cut(assemble_rings(self.member_ways(relations, roles).drop("member_role"), ["relation_id"]))
 
     # -- queries --------------------------------------------------------
     @cached_property
@@ -81,7 +88,7 @@ class Areas:
         """Country rows with their rings (outer with inner holes)."""
         rels = self.admin_relations("2")
         outer = self.rings_by_role(rels, ["outer"]).filter(F.col("rings").isNotNull()).select(
-            "relation_id", F.col("rings").alias("outer"))
+            "relation_id", F.col("rings").alias("outer"), "valid")
         inner = self.rings_by_role(rels, ["inner"]).filter(F.col("rings").isNotNull()).select(
             "relation_id", F.col("rings").alias("inner"))
         j = outer.join(inner, "relation_id", "left").join(
@@ -93,7 +100,7 @@ class Areas:
             osm_key("r", "relation_id").alias("osm_key"), TG.short_name().alias("name"),
             F.lit(None).cast("string").alias("member_role"), F.lit(None).cast("long").alias("node_id"),
             F.col("tags")["addr:postcode"].alias("postcode"),
-            a.alias("area"), F.col("inner").isNotNull().alias("has_inner"), rings.alias("rings"))
+            a.alias("area"), F.col("inner").isNotNull().alias("has_inner"), rings.alias("rings"), "valid")
 
     @cached_property
     def countries(self) -> DataFrame:
@@ -105,7 +112,7 @@ class Areas:
         return r.join(rels.select(F.col("id").alias("relation_id"), "tags"), "relation_id").select(
             osm_key("r", "relation_id").alias("osm_key"), "member_role", TG.short_name().alias("name"),
             F.lit(None).cast("long").alias("node_id"), F.col("tags")["addr:postcode"].alias("postcode"),
-            G.area("rings").alias("area"), "rings")
+            G.area("rings").alias("area"), "rings", "valid")
 
     @cached_property
     def regions_full(self) -> DataFrame:
@@ -181,7 +188,7 @@ class Areas:
         areas = r.join(rels.select(F.col("id").alias("relation_id"), "tags"), "relation_id").select(
             osm_key("r", "relation_id").alias("osm_key"), "member_role",
             TG.full_name_tag().alias("name"), F.col("tags")["addr:postcode"].alias("rel_postcode"),
-            G.area("rings").alias("area"), "rings")
+            G.area("rings").alias("area"), "rings", "valid")
         j = self._link_nodes(areas, places, same_name, ["osm_key", "member_role"])
         return j.withColumn("postcode", F.coalesce("rel_postcode", "node_postcode")).drop(
             "rel_postcode", "node_postcode")
@@ -193,7 +200,7 @@ class Areas:
             osm_key("w", "id").alias("osm_key"), TG.full_name_tag().alias("name"),
             F.col("tags")["addr:postcode"].alias("way_postcode"),
             closed_line_ring("points").alias("rings"))
-        areas = areas.withColumn("area", G.area("rings"))
+        areas = areas.withColumn("area", G.area("rings")).withColumn("valid", valid_area("rings"))
         j = self._link_nodes(areas, places, True, ["osm_key"])
         return j.withColumn("postcode", F.coalesce("way_postcode", "node_postcode")).drop(
             "way_postcode", "node_postcode")

@@ -93,3 +93,14 @@ def ship_package(spark: SparkSession) -> None:
         fh.write(buf.getvalue())
     sc.addPyFile(out)
     _SHIPPED.add(key)
+
+
+def cut(df):
+    """Materialise ``df`` and cut its lineage with a reliable checkpoint.
+
+    The checkpoint lands in the shared ``spark.checkpoint.dir``, so a lost
+    executor is recovered from it rather than by replaying the whole plan;
+    it also keeps logical plans small when a stage is reused many times.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

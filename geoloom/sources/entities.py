@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut
 from .tables import Tables
 
 
@@ -103,8 +104,8 @@ class Snapshot:
         lines = self.lines.select(F.col("way_id").alias("id"), "points", "n_points", "first_node", "last_node")
         w = self.ways.join(lines, "id", "left")
         ok = F.coalesce(F.col("n_points"), F.lit(0)) >= 2
-        return w.withColumn("points", F.when(ok, F.col("points"))).withColumn(
-            "n_points", F.when(ok, F.col("n_points")))
+        return cut(w.withColumn("points", F.when(ok, F.col("points"))).withColumn(
+            "n_points", F.when(ok, F.col("n_points"))))
 
     def member_lines(self, roles: list[str] | None = None) -> DataFrame:
         """Member ways of relations with their lines.
