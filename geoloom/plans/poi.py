@@ -249,3 +249,170 @@ def poi_regions_query(spark, data_dir):
     from .areas import Areas
     p = poi_for(spark, data_dir)
     return p.regions(Areas(p.s).regions_full)
+
+
+# Priority of address candidates for a POI: a house first, then village, city, region.
+ADDRESS_RANK = {"house": 1, "village": 2, "city": 3, "region": 4}
+
+
+def poi_address(poi: Poi, gazetteer) -> DataFrame:
+    """Best gazetteer address of every POI.
+
+    Region and city come from area cover (the city must lie in the POI's
+    region); a house whose area covers the POI and has the same region and
+    city wins, for POIs without their own house number; else the covering
+    village of the same region, else the city, else the region.  All
+    candidates are ranked in one union and the best is taken per POI with one
+    aggregation.
+    """
+    named = gazetteer.named
+    up = gazetteer.h.upper_rows.filter(F.col("rings").isNotNull() & F.col("valid"))
+    pos = poi.positions.filter(F.col("cx").isNotNull())
+    pts = point_child(pos.select("osm_key", "cx", "cy"), "cx", "cy")
+
+    def cover(parents: DataFrame, level_filter: Column) -> DataFrame:
+        par = parent_frame(parents.filter(level_filter), F.col("row_key"), F.col("rings")).select(
+            "pa_key", "pa_rings", "pa_xmin", "pa_ymin", "pa_xmax", "pa_ymax",
+            F.col("addr_type_id").alias("pa_level"), F.col("area").alias("pa_area"))
+        return covering(pts, par, kind="point").select("osm_key", "pa_key", "pa_level", "pa_area")
+
+    chains = named.select("row_key", "region_id", "city_id")
+    admin = cover(up, F.col("addr_type_id").isin(10, 20, 25)).join(
+        chains.withColumnRenamed("row_key", "pa_key"), "pa_key", "left")
+    best = admin.groupBy("osm_key", "pa_level").agg(
+        F.min_by(F.struct("pa_key", "region_id", "city_id"), F.struct("pa_area", "pa_key")).alias("b"))
+    region = best.filter(F.col("pa_level") == 10).select("osm_key", F.col("b.pa_key").alias("poi_region"))
+    city = best.filter(F.col("pa_level") == 20).join(region, "osm_key").filter(
+        F.col("b.region_id") == F.col("poi_region")).select("osm_key", F.col("b.pa_key").alias("poi_city"))
+    village = best.filter(F.col("pa_level") == 25).join(region, "osm_key").filter(
+        F.col("b.region_id") == F.col("poi_region")).select("osm_key", F.col("b.pa_key").alias("key"))
+
+    houses = gazetteer.ad.houses.filter(F.size("rings") > 0).select(
+        F.col("house_key").alias("row_key"), F.lit(35).alias("addr_type_id"), "rings",
+        G.area("rings").alias("area"))
+    own_house = poi.contacts.filter(F.col("addr_house").isNotNull()).select("osm_key")
+    hc = cover(houses, F.lit(True)).join(own_house, "osm_key", "left_anti").join(
+        chains.withColumnRenamed("row_key", "pa_key"), "pa_key")
+    ctx = region.join(city, "osm_key", "left")
+    house = hc.join(ctx, "osm_key").filter((F.col("region_id") == F.col("poi_region"))
+                                           & (F.col("city_id") == F.col("poi_city")))
+    house = house.groupBy("osm_key").agg(F.min_by("pa_key", F.struct("pa_area", "pa_key")).alias("key"))
+
+    cands = (house.select("osm_key", "key", F.lit(1).alias("rank"))
+             .unionByName(village.select("osm_key", "key", F.lit(2).alias("rank")))
+             .unionByName(city.select("osm_key", F.col("poi_city").alias("key"), F.lit(3).alias("rank")))
+             .unionByName(region.select("osm_key", F.col("poi_region").alias("key"), F.lit(4).alias("rank"))))
+    win = cands.groupBy("osm_key").agg(F.min_by("key", "rank").alias("addr_in_id"), F.min("rank").alias("rank"))
+    inv = {v: k for k, v in ADDRESS_RANK.items()}
+    typ = F.when(F.col("rank") == 1, inv[1]).when(F.col("rank") == 2, inv[2]).when(
+        F.col("rank") == 3, inv[3]).otherwise(inv[4])
+    out = pos.select("osm_key").join(win, "osm_key", "left").join(
+        named.select(F.col("row_key").alias("addr_in_id"), "full_name", "index_name", "country", "region",
+                     "district", "city", "village", "street", "housenumber", "region_id", "district_id", "city_id"),
+        "addr_in_id", "left")
+    return out.select("osm_key", "addr_in_id", F.when(F.col("addr_in_id").isNotNull(), typ).alias("addr_in_type"),
+                      F.col("region_id").alias("addr_region_id"), F.col("district_id").alias("addr_district_id"),
+                      F.col("city_id").alias("addr_city_id"), F.col("country").alias("addr_country"),
+                      F.col("region").alias("addr_region"), F.col("district").alias("addr_district"),
+                      F.col("city").alias("addr_city"), F.col("village").alias("addr_village"),
+                      F.col("full_name").alias("addr_full_name"), F.col("index_name").alias("addr_index_name"))
+
+
+def poi_index_name(poi: Poi, address: DataFrame, lang: str = "ru") -> DataFrame:
+    """Search text of every (POI, class): name and class text, then the address's search text.
+
+    The name alone is used when it already contains the class text
+    (case-insensitive LIKE, so '%' and '_' in the class text act as
+    wildcards); only POIs with a region get a text.
+    """
+    rows = poi.classified.select("osm_key", "class", F.coalesce(F.col("tags")["name:" + lang],
+                                                                F.col("tags")["name"]).alias("name_ru"))
+    rows = rows.withColumn("class_ru", poi.cfg.class_text_expr(lang))
+    j = rows.join(address.select("osm_key", "addr_region_id", "addr_index_name"), "osm_key", "left")
+    contains = F.coalesce(F.expr("lower(name_ru) LIKE concat('%', lower(replace(class_ru, '\\\\', '\\\\\\\\')), '%')"),
+                          F.lit(False))
+    head = F.when(contains, F.col("name_ru")).otherwise(
+        F.concat(F.col("class_ru"), F.lit(" , "), F.coalesce(F.col("name_ru"), F.lit(""))))
+    text = F.concat(head, F.lit(" , "), F.coalesce(F.col("addr_index_name"), F.lit("")))
+    return j.select("osm_key", "class", "name_ru", "class_ru",
+                    F.when(F.col("addr_region_id").isNotNull(), text).alias("index_name"))
+
+
+def build_poi(poi: Poi, gazetteer, lang: str = "ru") -> DataFrame:
+    """Full POI table: one row per (entity, class) with texts, contacts and address."""
+    addr = cut(poi_address(poi, gazetteer))
+    idx = poi_index_name(poi, addr, lang)
+    texts = poi.attribute_texts.filter(F.col("lang") == lang).select("osm_key", "class", F.col("attrs").alias(f"tags_{lang}"))
+    base = poi.classified.select("osm_key", "class", "kind", "tags")
+    return (base.join(poi.contacts.drop("name_ru"), "osm_key", "left")
+            .join(idx.select("osm_key", "class", F.col("name_ru").alias(f"name_{lang}"),
+                             F.col("class_ru").alias(f"class_{lang}"), "index_name"), ["osm_key", "class"], "left")
+            .join(texts, ["osm_key", "class"], "left")
+            .join(addr, "osm_key", "left")
+            .join(poi.positions, "osm_key", "left"))
+
+
+# Column list of the published POI table.
+POI_COLUMNS = ["osm_key", "class", "kind", "tags", "opening_hours", "operator", "brand", "phone", "fax",
+               "website", "email", "wikipedia", "description", "name_ru", "class_ru", "tags_ru", "addr_street",
+               "addr_house", "addr_village", "addr_city", "addr_district", "addr_region", "addr_country",
+               "addr_full_name", "addr_region_id", "addr_district_id", "addr_city_id", "addr_in_id",
+               "addr_in_type", "index_name", "cx", "cy"]
+
+
+def publish_poi(table: DataFrame, path: str) -> DataFrame:
+    """Write the POI table to a staging folder, then publish the fixed column list.
+
+    Readers of ``path`` keep seeing the previous table until the staged one is
+    complete; the published table is written from the staged copy.
+    """
+    spark = table.sparkSession
+    staging = path.rstrip("/") + "_staging"
+    table.write.mode("overwrite").parquet(staging)
+    spark.read.parquet(staging).select(*POI_COLUMNS).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def poi_deletions(poi: Poi, t) -> DataFrame:
+    """POI rows an incremental update must delete: rows of changed entities."""
+    from .changes import changed_keys
+    keys = changed_keys(t, "poi")
+    deleted = (t.deleted_entries.select(F.concat("type", F.col("osm_id").cast("string")).alias("osm_key"))
+               .unionByName(t.changes.filter(F.col("op") == "delete").select(
+                   F.concat(F.substring("type", 1, 1), F.col("id").cast("string")).alias("osm_key")))).distinct()
+    rows = poi.poi_classes.join(keys.select("osm_key"), "osm_key", "left_semi")
+    return rows.join(deleted.withColumn("_d", F.lit(1)), "osm_key", "left").select(
+        "osm_key", "class", F.when(F.col("_d").isNotNull(), "deleted").otherwise("changed").alias("reason"))
+
+
+def _gazetteer(p: Poi):
+    from .addresses import Addresses
+    from .areas import Areas
+    from .gazetteer import Gazetteer
+    from .hierarchy import Hierarchy
+    return Gazetteer(Hierarchy(Addresses(Areas(p.s))))
+
+
+def poi_address_query(spark, data_dir):
+    """Best gazetteer address (house, village, city or region) of every POI."""
+    p = poi_for(spark, data_dir)
+    return poi_address(p, _gazetteer(p))
+
+
+def poi_index_name_query(spark, data_dir):
+    """Search text of every POI row from its name, class text and address."""
+    p = poi_for(spark, data_dir)
+    return poi_index_name(p, poi_address(p, _gazetteer(p))).select("osm_key", "class", "index_name")
+
+
+def build_poi_query(spark, data_dir):
+    """Full POI build published through a staging table."""
+    from .gazetteer import work_path
+    p = poi_for(spark, data_dir)
+    return publish_poi(build_poi(p, _gazetteer(p)), work_path(spark, "poi"))
+
+
+def poi_deletions_query(spark, data_dir):
+    """POI rows to delete before an incremental POI update."""
+    t = load(spark, data_dir)
+    return poi_deletions(Poi(Snapshot(t), config_for(t)), t)

@@ -42,16 +42,20 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder for lineage cuts and job state.
 
-    Reads ``spark.checkpoint.dir`` from the session.  ``fallback`` is used
-    only when the cluster names none (as in tests); without either the call
-    fails, because a machine-local folder is not shared by executors.
+    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
+    is another folder used: ``fallback`` if given, else, on a local master
+    only, a new temporary folder.  On a cluster an unset setting is an error,
+    because a machine-local folder is not shared by executors.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
         if fallback is None:
-            raise RuntimeError("spark.checkpoint.dir is not set")
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir is not set")
+            import tempfile
+            fallback = tempfile.mkdtemp(prefix="geoloom-ckpt-")
         value = fallback
         spark.conf.set("spark.checkpoint.dir", value)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -124,5 +124,7 @@ class Tables:
 
 
 def load(spark: SparkSession, root: str) -> Tables:
-    """Tables of the data folder ``root``."""
+    """Tables of the data folder ``root``; applies the session settings the jobs need."""
+    from ..session import configure
+    configure(spark)
     return Tables(spark, root)
