@@ -183,3 +183,63 @@ def street_segments_query(spark, data_dir):
 def house_number_texts_query(spark, data_dir):
     """Display text and address type of every raw house number and letter, with counts."""
     return addresses_for(spark, data_dir).house_number_texts
+
+
+# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+_LATEST = """
+ln AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) rn FROM nodes) WHERE rn = 1),
+lw AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) rn FROM ways) WHERE rn = 1),
+lr AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) rn FROM relations) WHERE rn = 1),
+wn AS (SELECT DISTINCT way_id, node_id, seq FROM way_nodes),
+pts AS (SELECT wn.way_id, wn.seq, ln.x, ln.y FROM wn JOIN ln ON ln.id = wn.node_id),
+line AS (SELECT way_id, count(*) AS n_points,
+                arg_min(x, seq) AS x0, arg_min(y, seq) AS y0, arg_max(x, seq) AS x1, arg_max(y, seq) AS y1
+         FROM pts GROUP BY way_id),
+listed AS (SELECT DISTINCT member_type, member_id FROM relation_members WHERE member_role IN ('house', 'housenumber'))
+"""
+
+_HOUSE_TEXT = """'дом ' || replace(replace(tags['addr:housenumber'], ' к', ' корпус '), ' с', ' строение ')
+    || CASE WHEN map_contains(tags, 'addr:letter') THEN ' литер ' || tags['addr:letter'] ELSE '' END"""
+
+_HOUSE_TYPE = """CASE WHEN coalesce(h LIKE '%орпу%' OR h LIKE '%троени%' OR h LIKE '%ите%', false) THEN 40 ELSE 35 END"""
+
+HOUSE_NODES_SQL = f"""
+WITH {_LATEST}
+SELECT osm_key, street, h AS housenumber, postcode, x, y, {_HOUSE_TYPE} AS addr_type_id
+FROM (SELECT 'n' || CAST(id AS VARCHAR) AS osm_key, tags['addr:street'] AS street, {_HOUSE_TEXT} AS h,
+             tags['addr:postcode'] AS postcode, x, y
+      FROM ln WHERE map_contains(tags, 'addr:housenumber')
+        AND id NOT IN (SELECT member_id FROM listed WHERE member_type = 'N')) t
+"""
+
+HOUSE_WAYS_SQL = f"""
+WITH {_LATEST}
+SELECT osm_key, street, h AS housenumber, postcode, closed, {_HOUSE_TYPE} AS addr_type_id
+FROM (SELECT 'w' || CAST(lw.id AS VARCHAR) AS osm_key, tags['addr:street'] AS street, {_HOUSE_TEXT} AS h,
+             tags['addr:postcode'] AS postcode, (x0 = x1 AND y0 = y1) AS closed
+      FROM lw JOIN line ON line.way_id = lw.id
+      WHERE map_contains(tags, 'addr:housenumber') AND n_points >= 2
+        AND lw.id NOT IN (SELECT member_id FROM listed WHERE member_type = 'W')) t
+"""
+
+STREET_SEGMENTS_SQL = f"""
+WITH {_LATEST}
+SELECT 'w' || CAST(lw.id AS VARCHAR) AS osm_key,
+       CASE WHEN map_contains(tags, 'name:ru') THEN tags['name:ru'] ELSE tags['name'] END AS street,
+       CASE WHEN map_contains(tags, 'name:ru') AND coalesce(tags['name:ru'] <> tags['name'], false)
+            THEN tags['name'] END AS street_name,
+       tags['addr:postcode'] AS postcode, CAST(n_points AS INTEGER) AS n_points
+FROM lw JOIN line ON line.way_id = lw.id
+WHERE map_contains(tags, 'highway') AND map_contains(tags, 'name') AND n_points >= 2
+"""
+
+HOUSE_NUMBER_TEXTS_SQL = f"""
+WITH {_LATEST},
+e AS (SELECT tags FROM ln UNION ALL SELECT tags FROM lw UNION ALL SELECT tags FROM lr),
+t AS (SELECT tags['addr:housenumber'] AS raw_number, tags['addr:letter'] AS letter, {_HOUSE_TEXT} AS h
+      FROM e WHERE map_contains(tags, 'addr:housenumber'))
+SELECT raw_number, letter, min(h) AS housenumber,
+       CASE WHEN coalesce(min(h) LIKE '%орпу%' OR min(h) LIKE '%троени%' OR min(h) LIKE '%ите%', false)
+            THEN 40 ELSE 35 END AS addr_type_id, count(*) AS n
+FROM t GROUP BY raw_number, letter
+"""

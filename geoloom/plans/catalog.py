@@ -174,3 +174,32 @@ def poi_class_texts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display name of every class with tag tests per configured language."""
     t = load(spark, data_dir)
     return class_texts(t.catalog, t.dictionary)
+
+
+# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+CATALOG_RULES_SQL = """
+SELECT name AS class, k, CASE WHEN v = '*' THEN NULL ELSE v END AS v, n_tests
+FROM (SELECT name, unnest(map_keys(tags)) AS k, unnest(map_values(tags)) AS v,
+             cardinality(tags) AS n_tests FROM catalog WHERE cardinality(tags) > 0) t
+"""
+
+DICTIONARY_ENTRIES_SQL = """
+WITH d AS (SELECT * FROM dictionary WHERE language IN ('ru'))
+SELECT language AS lang, 'class' AS kind, k AS key1, NULL AS key2, v.name AS text
+FROM (SELECT language, unnest(map_keys(catalog)) AS k, unnest(map_values(catalog)) AS v FROM d) t
+UNION ALL
+SELECT language, 'attr', k, NULL, v.name
+FROM (SELECT language, unnest(map_keys(moretags)) AS k, unnest(map_values(moretags)) AS v FROM d) t
+UNION ALL
+SELECT language, 'value', k1, unnest(map_keys(m)), unnest(map_values(m))
+FROM (SELECT language, unnest(map_keys(class)) AS k1, unnest(map_values(class)) AS m FROM d) t
+UNION ALL
+SELECT language, 'null', NULL, NULL, null_text FROM d
+"""
+
+POI_CLASS_TEXTS_SQL = """
+SELECT c.name AS class, l.lang, d.catalog[c.name].name AS text
+FROM catalog c CROSS JOIN (VALUES ('ru')) AS l(lang)
+LEFT JOIN dictionary d ON d.language = l.lang
+WHERE cardinality(c.tags) > 0
+"""

@@ -277,3 +277,85 @@ def dangling_references(t) -> DataFrame:
 def dangling_references_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """References from way_nodes and relation_members to absent entities."""
     return dangling_references(load(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+LATEST_CHANGES_SQL = """
+SELECT type, id, op, version, tstamp,
+       CAST(CASE WHEN tags IS NULL THEN NULL ELSE cardinality(tags) END AS INTEGER) AS n_tags, x, y,
+       CAST(CASE WHEN nd IS NULL THEN NULL ELSE len(nd) END AS INTEGER) AS n_nd,
+       CAST(CASE WHEN members IS NULL THEN NULL ELSE len(members) END AS INTEGER) AS n_members
+FROM (SELECT *, row_number() OVER (PARTITION BY type, id ORDER BY version DESC, tstamp DESC,
+             CASE op WHEN 'delete' THEN 3 WHEN 'modify' THEN 2 WHEN 'create' THEN 1 ELSE 0 END DESC) AS rn
+      FROM changes) t
+WHERE rn = 1
+"""
+
+LATEST_ENTITY_VERSIONS_SQL = """
+WITH e AS (
+  SELECT 'n' AS type, id, version, tstamp, changeset_id, tags, x, y FROM nodes
+  UNION ALL SELECT 'w', id, version, tstamp, changeset_id, tags, NULL, NULL FROM ways
+  UNION ALL SELECT 'r', id, version, tstamp, changeset_id, tags, NULL, NULL FROM relations)
+SELECT type, id, version, tstamp, changeset_id, CAST(coalesce(cardinality(tags), 0) AS INTEGER) AS n_tags, x, y
+FROM (SELECT *, row_number() OVER (PARTITION BY type, id ORDER BY version DESC) AS rn FROM e) t
+WHERE rn = 1
+"""
+
+FEED_DAYS_SQL = """
+WITH b AS (SELECT CAST(CAST(strptime(nupd, '%Y-%m-%d %H:%M:%S') AS DATE) + 1 AS TIMESTAMP) AS d0
+           FROM build_state WHERE name = 'addr'),
+     e AS (SELECT CAST(max(feed_day) AS TIMESTAMP) AS d1 FROM changes),
+     days AS (SELECT CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day FROM b, e WHERE d1 >= d0),
+     per AS (SELECT feed_day, count(*) AS n_rows, count(DISTINCT feed) AS n_feeds FROM changes GROUP BY feed_day)
+SELECT day, strftime(day, '%y%m%d') AS file_tag, coalesce(n_rows, 0) AS n_rows, coalesce(n_feeds, 0) AS n_feeds
+FROM days LEFT JOIN per ON per.feed_day = days.day
+"""
+
+BUILD_WATERMARK_SQL = """
+WITH m AS (SELECT greatest((SELECT max(tstamp) FROM nodes), (SELECT max(tstamp) FROM ways),
+                           (SELECT max(updated_at) FROM ways), (SELECT max(tstamp) FROM relations),
+                           (SELECT max(updated_at) FROM relations)) AS nupd,
+                  (SELECT max(deleted_at) FROM deleted_entries) AS ndel)
+SELECT name, strftime(nupd, '%Y-%m-%d %H:%M:%S') AS nupd, strftime(ndel, '%Y-%m-%d %H:%M:%S') AS ndel
+FROM (VALUES ('addr'), ('poi')) AS j(name), m
+"""
+
+LOAD_WATERMARK_WINDOWS_SQL = """
+SELECT name, strptime(nupd, '%Y-%m-%d %H:%M:%S') AS lupd, (SELECT max(tstamp) FROM changes) AS nupd,
+       CASE WHEN ndel IS NULL THEN NULL ELSE strptime(ndel, '%Y-%m-%d %H:%M:%S') END AS ldel,
+       coalesce((SELECT max(tstamp) FROM changes WHERE op = 'delete'), (SELECT max(tstamp) FROM changes)) AS ndel
+FROM build_state WHERE nupd IS NOT NULL
+"""
+
+CHANGED_ENTITY_KEYS_SQL = """
+WITH st AS (SELECT strptime(nupd, '%Y-%m-%d %H:%M:%S') AS lupd,
+                   CASE WHEN ndel IS NULL THEN NULL ELSE strptime(ndel, '%Y-%m-%d %H:%M:%S') END AS ldel
+            FROM build_state WHERE name = 'addr'),
+ln AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) rn FROM nodes) WHERE rn = 1),
+lw AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) rn FROM ways) WHERE rn = 1),
+lr AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) rn FROM relations) WHERE rn = 1),
+k AS (
+  SELECT d.type, d.osm_id AS id FROM deleted_entries d, st WHERE d.deleted_at >= st.ldel
+  UNION SELECT 'n', id FROM ln, st WHERE tags IS NOT NULL AND tstamp >= st.lupd
+  UNION SELECT 'w', id FROM lw, st WHERE tstamp >= st.lupd OR updated_at >= st.lupd
+  UNION SELECT 'r', id FROM lr, st WHERE tstamp >= st.lupd OR updated_at >= st.lupd
+  UNION SELECT CASE type WHEN 'node' THEN 'n' WHEN 'way' THEN 'w' WHEN 'relation' THEN 'r' END, id
+        FROM changes WHERE type IN ('node', 'way', 'relation'))
+SELECT type || CAST(id AS VARCHAR) AS osm_key, type, id FROM k
+"""
+
+DANGLING_REFERENCES_SQL = """
+WITH wn AS (SELECT DISTINCT way_id, node_id, seq FROM way_nodes),
+     rm AS (SELECT DISTINCT relation_id, member_id, member_type, seq FROM relation_members)
+SELECT 'way_nodes' AS source, way_id AS parent_id, seq, 'N' AS member_type, node_id AS member_id
+FROM wn WHERE node_id NOT IN (SELECT id FROM nodes)
+UNION ALL
+SELECT 'relation_members', relation_id, seq, member_type, member_id FROM rm
+WHERE NOT ((member_type = 'N' AND member_id IN (SELECT id FROM nodes))
+        OR (member_type = 'W' AND member_id IN (SELECT id FROM ways))
+        OR (member_type = 'R' AND member_id IN (SELECT id FROM relations)))
+"""
+
+BUILD_DATE_UPSERT_SQL = """
+SELECT 'last_build_' || name AS key, nupd AS value FROM build_state WHERE nupd IS NOT NULL
+"""
