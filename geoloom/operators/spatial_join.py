@@ -74,14 +74,13 @@ def covering(child: DataFrame, parent: DataFrame, *, kind: str = "point",
     small = nbytes < broadcast_bytes
 
     s = F.pow(F.lit(2.0), F.col("_lvl"))
-    cells = parent.withColumn("_cx", F.explode(F.sequence(
-        F.floor(F.col("pa_xmin") / s).cast("long"), F.floor(F.col("pa_xmax") / s).cast("long")))
-    ).withColumn("_cy", F.explode(F.sequence(
-        F.floor(F.col("pa_ymin") / s).cast("long"), F.floor(F.col("pa_ymax") / s).cast("long"))))
+    xs = F.sequence(F.floor(F.col("pa_xmin") / s).cast("long"), F.floor(F.col("pa_xmax") / s).cast("long"))
+    ys = F.sequence(F.floor(F.col("pa_ymin") / s).cast("long"), F.floor(F.col("pa_ymax") / s).cast("long"))
+    cells = parent.select("*", F.explode(xs).alias("_cx")).select("*", F.explode(ys).alias("_cy"))
 
-    kids = child.withColumn("_lvl", F.explode(F.array(*[F.lit(v) for v in levels]).cast("array<int>")))
-    kids = kids.withColumn("_cx", _cell(F.col("c_xmin"), F.col("_lvl"))).withColumn(
-        "_cy", _cell(F.col("c_ymin"), F.col("_lvl")))
+    kids = child.select("*", F.explode(F.array(*[F.lit(v) for v in levels]).cast("array<int>")).alias("_lvl"))
+    kids = kids.select("*", _cell(F.col("c_xmin"), F.col("_lvl")).alias("_cx"),
+                       _cell(F.col("c_ymin"), F.col("_lvl")).alias("_cy"))
 
     box = ((F.col("pa_xmin") <= F.col("c_xmin")) & (F.col("c_xmax") <= F.col("pa_xmax"))
            & (F.col("pa_ymin") <= F.col("c_ymin")) & (F.col("c_ymax") <= F.col("pa_ymax")))
@@ -120,27 +119,25 @@ def pick_smallest(pairs: DataFrame, child_key: str, parent_cols: list[str],
 
 def point_child(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Add the child columns of a point (px, py and its degenerate box)."""
-    return df.withColumn("px", F.col(x)).withColumn("py", F.col(y)).withColumn(
-        "c_xmin", F.col(x)).withColumn("c_ymin", F.col(y)).withColumn(
-        "c_xmax", F.col(x)).withColumn("c_ymax", F.col(y))
+    return df.select("*", F.col(x).alias("px"), F.col(y).alias("py"), F.col(x).alias("c_xmin"),
+                     F.col(y).alias("c_ymin"), F.col(x).alias("c_xmax"), F.col(y).alias("c_ymax"))
 
 
 def line_child(df: DataFrame, pts: str) -> DataFrame:
     """Add the child columns of a line or area given as an array of points."""
     xs = F.transform(F.col(pts), lambda p: p["x"])
     ys = F.transform(F.col(pts), lambda p: p["y"])
-    return df.withColumn("c_pts", F.col(pts)).withColumn("c_xmin", F.array_min(xs)).withColumn(
-        "c_ymin", F.array_min(ys)).withColumn("c_xmax", F.array_max(xs)).withColumn(
-        "c_ymax", F.array_max(ys))
+    return df.select("*", F.col(pts).alias("c_pts"), F.array_min(xs).alias("c_xmin"), F.array_min(ys).alias("c_ymin"),
+                     F.array_max(xs).alias("c_xmax"), F.array_max(ys).alias("c_ymax"))
 
 
 def parent_frame(df: DataFrame, key: Column, rings: Column) -> DataFrame:
     """Add the parent columns (pa_key, pa_rings, box) of an area."""
     xs = F.transform(F.flatten(rings), lambda p: p["x"])
     ys = F.transform(F.flatten(rings), lambda p: p["y"])
-    return df.withColumn("pa_key", key).withColumn("pa_rings", rings).withColumn(
-        "pa_xmin", F.array_min(xs)).withColumn("pa_ymin", F.array_min(ys)).withColumn(
-        "pa_xmax", F.array_max(xs)).withColumn("pa_ymax", F.array_max(ys))
+    return df.select("*", key.alias("pa_key"), rings.alias("pa_rings"), F.array_min(xs).alias("pa_xmin"),
+                     F.array_min(ys).alias("pa_ymin"), F.array_max(xs).alias("pa_xmax"),
+                     F.array_max(ys).alias("pa_ymax"))
 
 
 def cell_side(level: int) -> float:
