@@ -105,8 +105,16 @@ def applied_state(t) -> DataFrame:
 
 
 def apply_change_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State of all entities after applying the merged change feed."""
-    return applied_state(load(spark, data_dir))
+    """Write the state after the change feed and list its entities with their origin.
+
+    The new nodes, ways, relations, way_nodes, relation_members and
+    deleted_entries are written as a version of the state folder; a rerun
+    finds every day applied and reads that version back.
+    """
+    from .state import EntityState, state_path, state_summary
+    t = load(spark, data_dir)
+    state = EntityState(spark, data_dir, state_path(spark, data_dir)).apply(t.changes)
+    return state_summary(state, merge_changes(t.changes))
 
 
 def build_watermark(t) -> DataFrame:
@@ -214,40 +222,15 @@ def build_date_rows(build_state: DataFrame) -> DataFrame:
 def write_settings(spark: SparkSession, build_state: DataFrame, path: str) -> DataFrame:
     """Upsert the build dates into the settings table at ``path``, writing a new version.
 
-    The table is read, merged and written to a fresh version folder; a
-    pointer file names the current one, so readers never see a half-written
-    table and a rerun gives the same result.
+    The table is read, merged and written as a new version; readers never see
+    a half-written table and a rerun gives the same result.
     """
-    import os
-    current = _current_version(path)
-    if current is not None:
-        old = spark.read.parquet(current)
-    else:
-        old = spark.createDataFrame([], "key string, value string")
+    from ..sources.store import VersionedTable
+    table = VersionedTable(spark, path)
+    cur = table.current()
+    old = table.read() if cur is not None else spark.createDataFrame([], "key string, value string")
     new = upsert_settings(old, build_date_rows(build_state))
-    version = 0 if current is None else int(os.path.basename(current).split("-")[1]) + 1
-    target = f"{path}/v-{version:06d}"
-    new.write.mode("overwrite").parquet(target)
-    _set_version(path, target)
-    return spark.read.parquet(target)
-
-
-def _current_version(path: str) -> str | None:
-    import os
-    ptr = os.path.join(path, "CURRENT")
-    if os.path.exists(ptr):
-        with open(ptr) as fh:
-            return fh.read().strip()
-    return None
-
-
-def _set_version(path: str, target: str) -> None:
-    import os
-    os.makedirs(path, exist_ok=True)
-    tmp = os.path.join(path, "CURRENT.tmp")
-    with open(tmp, "w") as fh:
-        fh.write(target)
-    os.replace(tmp, os.path.join(path, "CURRENT"))
+    return table.commit(0 if cur is None else cur[0] + 1, new)
 
 
 def build_date_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,12 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "geoloom") -> SparkSession:
-    """A local session for tests and single-machine runs (no web UI)."""
+                  app_name: str = "geoloom", checkpoint: str | None = None) -> SparkSession:
+    """A local session for tests and single-machine runs (no web UI).
+
+    ``checkpoint`` becomes ``spark.checkpoint.dir`` when the session is
+    created here; a running session keeps the folder it was started with.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -34,33 +38,34 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder for lineage cuts and job state.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for lineage cuts and job state: ``spark.checkpoint.dir``.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    is another folder used: ``fallback`` if given, else, on a local master
-    only, a new temporary folder.  On a cluster an unset setting is an error,
+    The setting is read from the session (it is fixed when the session
+    starts).  A session without it only works on a local master, where a new
+    temporary folder is taken; on a cluster an unset setting is an error,
     because a machine-local folder is not shared by executors.
     """
+    sc = spark.sparkContext
     value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        if fallback is None:
-            if not spark.sparkContext.master.startswith("local"):
-                raise RuntimeError("spark.checkpoint.dir is not set")
-            import tempfile
-            fallback = tempfile.mkdtemp(prefix="geoloom-ckpt-")
-        value = fallback
-        spark.conf.set("spark.checkpoint.dir", value)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
-    return value
+    if value:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(value)
+        return value
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set")
+    import tempfile
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="geoloom-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 _SHIPPED: set[int] = set()

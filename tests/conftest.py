@@ -13,10 +13,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session("local[4]", shuffle_partitions=8)
+    s = local_session("local[4]", shuffle_partitions=8,
+                      checkpoint=tempfile.mkdtemp(prefix="geoloom-test-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="geoloom-test-ckpt-"))
     yield s
 
 
