@@ -103,27 +103,31 @@ class Addresses:
 
     @cached_property
     def houses(self) -> DataFrame:
-        """All house rows with one geometry form: house_key, source, street, housenumber,
-        postcode, addr_type_id, x, y (nodes), pts (all points of line or area), rings."""
+        """All house rows with one geometry form: house_key, source, osm_key, osm_ids
+        (entities the row is built from), street, housenumber, postcode,
+        addr_type_id, x, y (nodes), pts (all points of line or area), rings."""
         empty_pts = F.lit(None).cast("array<struct<x:double,y:double>>")
         empty_rings = F.lit(None).cast("array<array<struct<x:double,y:double>>>")
         nul = F.lit(None).cast("double")
         grp = self.associated_street_houses.select(
             F.concat_ws("|", "group_key", "house_key").alias("house_key"), F.lit("group").alias("source"),
-            F.col("house_key").alias("osm_key"), "street", "housenumber", "postcode", "addr_type_id", "x", "y",
+            F.col("house_key").alias("osm_key"), F.array("house_key", "group_key").alias("osm_ids"), "street", "housenumber", "postcode", "addr_type_id", "x", "y",
             F.coalesce(F.col("points"), F.flatten("rings")).alias("pts"), "rings")
         rel = self.house_relations.select(
-            F.col("osm_key").alias("house_key"), F.lit("relation").alias("source"), "osm_key", "street",
+            F.col("osm_key").alias("house_key"), F.lit("relation").alias("source"), "osm_key",
+            F.array("osm_key").alias("osm_ids"), "street",
             "housenumber", "postcode", "addr_type_id", nul.alias("x"), nul.alias("y"),
             F.flatten("rings").alias("pts"), "rings")
         way = self.house_ways.select(
-            F.col("osm_key").alias("house_key"), F.lit("way").alias("source"), "osm_key", "street",
+            F.col("osm_key").alias("house_key"), F.lit("way").alias("source"), "osm_key",
+            F.array("osm_key").alias("osm_ids"), "street",
             "housenumber", "postcode", "addr_type_id", nul.alias("x"), nul.alias("y"),
             F.col("points").alias("pts"),
             F.when(F.col("closed") & (F.size("points") >= 4), F.array(G.orient_ccw("points"))).otherwise(
                 empty_rings).alias("rings"))
         node = self.house_nodes.select(
-            F.col("osm_key").alias("house_key"), F.lit("node").alias("source"), "osm_key", "street",
+            F.col("osm_key").alias("house_key"), F.lit("node").alias("source"), "osm_key",
+            F.array("osm_key").alias("osm_ids"), "street",
             "housenumber", "postcode", "addr_type_id", "x", "y", empty_pts.alias("pts"),
             empty_rings.alias("rings"))
         return cut(grp.unionByName(rel).unionByName(way).unionByName(node))

@@ -23,6 +23,10 @@ from .addresses import Addresses
 from .areas import LEVEL_NAMES, Areas
 from .hierarchy import CHAIN, Hierarchy, _type_name
 
+# Columns of the published gazetteer.
+GAZETTEER_COLUMNS = ["row_key", "addr_type_id", "addr_type", "osm_ids", "name", "postcode", "country", "region",
+                     "district", "city", "village", "street", "housenumber", "country_id", "region_id",
+                     "district_id", "city_id", "village_id", "street_id", "full_name", "index_name"]
 GROUP_COLS = ["country_id", "region_id", "district_id", "city_id", "village_id", "street", "postcode"]
 NAME_COLS = {"country_id": "country", "region_id": "region", "district_id": "district",
              "city_id": "city", "village_id": "village"}
@@ -203,18 +207,20 @@ class Gazetteer:
         """All gazetteer rows with level keys and names (before naming)."""
         up = self.h.upper_rows
         ch = self.h.admin_chains
-        upper = up.select("row_key", "addr_type_id", "addr_type", "osm_key", "name", "postcode").join(
+        node_key = F.concat(F.lit("n"), F.col("node_id").cast("string"))
+        upper = up.select("row_key", "addr_type_id", "addr_type", "osm_key", "node_id", "name", "postcode").join(
             ch.drop("addr_type_id"), "row_key").select(
-            "row_key", "addr_type_id", "addr_type", "name", "postcode",
+            "row_key", "addr_type_id", "addr_type",
+            F.filter(F.array("osm_key", node_key), lambda k: k.isNotNull()).alias("osm_ids"), "name", "postcode",
             F.lit(None).cast("string").alias("street"), F.lit(None).cast("string").alias("housenumber"),
             *CHAIN, F.lit(None).cast("string").alias("street_id"))
         st = self.streets_merged.select(
             F.col("street_key").alias("row_key"), F.lit(30).alias("addr_type_id"),
-            F.lit("street").alias("addr_type"), F.col("street").alias("name"), "postcode", "street",
+            F.lit("street").alias("addr_type"), "osm_ids", F.col("street").alias("name"), "postcode", "street",
             F.lit(None).cast("string").alias("housenumber"), *CHAIN, F.col("street_key").alias("street_id"))
         hs = self.houses.join(self.street_links.select("house_key", "street_key"), "house_key", "left").select(
             F.col("house_key").alias("row_key"), "addr_type_id", F.lit("housenumber").alias("addr_type"),
-            F.col("housenumber").alias("name"), "postcode", "street", "housenumber", *CHAIN,
+            "osm_ids", F.col("housenumber").alias("name"), "postcode", "street", "housenumber", *CHAIN,
             F.col("street_key").alias("street_id"))
         u = upper.unionByName(st).unionByName(hs)
         names = up.select("row_key", "name")
@@ -335,5 +341,4 @@ def build_gazetteer_query(spark, data_dir):
     g = gazetteer_for(spark, data_dir)
     return g.publish(work_path(spark, "gazetteer")).drop("addr_type_id").join(
         g.named.select("row_key", "addr_type_id"), "row_key").select(
-        "row_key", "addr_type_id", "addr_type", "name", "postcode", "country", "region", "district", "city",
-        "village", "street", "housenumber", *CHAIN, "street_id", "full_name", "index_name")
+        *GAZETTEER_COLUMNS)

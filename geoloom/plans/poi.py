@@ -110,9 +110,11 @@ class CatalogConfig:
 class Poi:
     """POI jobs over one snapshot and catalog."""
 
-    def __init__(self, snap: Snapshot, config: CatalogConfig):
+    def __init__(self, snap: Snapshot, config: CatalogConfig, scope: DataFrame | None = None):
+        """``scope`` (a column ``osm_key``) limits the entities classified, for updates."""
         self.s = snap
         self.cfg = config
+        self.scope = scope
 
     @cached_property
     def poi_relation_rings(self) -> DataFrame:
@@ -137,7 +139,10 @@ class Poi:
         r = self.s.relations.join(self.poi_relation_rings.withColumnRenamed("relation_id", "id"), "id").select(
             osm_key("r").alias("osm_key"), F.lit("relation").alias("kind"), "tags", nul_d.alias("x"),
             nul_d.alias("y"), no_pts.alias("points"), "rings")
-        return n.unionByName(w).unionByName(r)
+        out = n.unionByName(w).unionByName(r)
+        if self.scope is not None:
+            out = out.join(self.scope.select("osm_key"), "osm_key", "left_semi")
+        return out
 
     @cached_property
     def classified(self) -> DataFrame:

@@ -121,3 +121,50 @@ class Snapshot:
             F.col("id").alias("member_id"), "points")
         return m.join(w, "member_id").select(
             "relation_id", "member_role", F.col("member_id").alias("way_id"), "points")
+
+
+class ScopedSnapshot(Snapshot):
+    """A snapshot cut down to what the entities named in ``scope`` need.
+
+    ``scope`` has a column ``osm_key`` ('n12', 'w5', 'r7').  Nodes and
+    relations are those of the scope; ways are those of the scope plus the
+    member ways of scoped relations; lines are built only for these ways,
+    from all node positions.  Jobs over it touch a small part of the tables
+    when the scope is a day's changes.
+    """
+
+    def __init__(self, tables: Tables, scope: DataFrame):
+        super().__init__(tables)
+        self.scope = scope.select("osm_key").distinct()
+
+    def _ids(self, letter: str, name: str = "id") -> DataFrame:
+        k = F.col("osm_key")
+        return self.scope.filter(F.substring(k, 1, 1) == letter).select(
+            F.substring(k, 2, 30).cast("long").alias(name))
+
+    @cached_property
+    def nodes(self) -> DataFrame:
+        return latest(self.t.nodes).join(self._ids("n"), "id", "left_semi")
+
+    @cached_property
+    def relations(self) -> DataFrame:
+        return latest(self.t.relations).join(self._ids("r"), "id", "left_semi")
+
+    @cached_property
+    def members(self) -> DataFrame:
+        m = distinct_rows(self.t.relation_members, ["relation_id", "seq"])
+        return m.join(self._ids("r", "relation_id"), "relation_id", "left_semi")
+
+    @cached_property
+    def ways(self) -> DataFrame:
+        ids = self._ids("w").unionByName(
+            self.members.filter(F.col("member_type") == "W").select(F.col("member_id").alias("id")))
+        return latest(self.t.ways).join(ids, "id", "left_semi")
+
+    @cached_property
+    def way_nodes(self) -> DataFrame:
+        return self.t.way_nodes.join(self.ways.select(F.col("id").alias("way_id")), "way_id", "left_semi")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return build_way_lines(self.way_nodes, latest(self.t.nodes))
