@@ -181,8 +181,28 @@ def covers_line(rings, line) -> Column:
     Every vertex and every edge midpoint is covered, and no line edge crosses
     a ring edge properly (so no edge leaves the area between two covered
     points).
+
+    Fast path: when no ring edge touches the line's bounding box, the box
+    holds no boundary point, so the whole line lies on one side and the
+    first vertex decides.  Only lines near a boundary pay for the
+    vertex-by-edge tests.
     """
     rs, ln = _c(rings), _c(line)
+    b = bbox(ln)
+
+    def touches_box(r):
+        return F.exists(_edges(r), lambda j: (
+            (F.greatest(r[j]["x"], r[j + 1]["x"]) >= b["xmin"]) & (F.least(r[j]["x"], r[j + 1]["x"]) <= b["xmax"])
+            & (F.greatest(r[j]["y"], r[j + 1]["y"]) >= b["ymin"]) & (F.least(r[j]["y"], r[j + 1]["y"]) <= b["ymax"])))
+
+    near = F.exists(rs, touches_box)
+    first = covers_point(rs, ln[0]["x"], ln[0]["y"])
+    return F.coalesce(F.when(near, covers_line_full(rs, ln)).otherwise(first), F.lit(False))
+
+
+def covers_line_full(rings, line) -> Column:
+    """The vertex, midpoint and crossing tests of ``covers_line`` without its fast path."""
+    rs, ln = _c(rings), _c(line)
     verts = F.forall(ln, lambda p: covers_point(rs, p["x"], p["y"]))
     mids = F.forall(_edges(ln), lambda i: covers_point(
         rs, (ln[i]["x"] + ln[i + 1]["x"]) / 2.0, (ln[i]["y"] + ln[i + 1]["y"]) / 2.0))

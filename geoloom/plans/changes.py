@@ -342,3 +342,26 @@ WHERE NOT ((member_type = 'N' AND member_id IN (SELECT id FROM nodes))
 BUILD_DATE_UPSERT_SQL = """
 SELECT 'last_build_' || name AS key, nupd AS value FROM build_state WHERE nupd IS NOT NULL
 """
+
+APPLY_CHANGE_FEED_SQL = """
+WITH snap AS (
+  SELECT type, id, version, tstamp FROM (
+    SELECT 'node' AS type, id, version, tstamp,
+           row_number() OVER (PARTITION BY id ORDER BY version DESC) AS rn FROM nodes
+    UNION ALL SELECT 'way', id, version, tstamp, row_number() OVER (PARTITION BY id ORDER BY version DESC) FROM ways
+    UNION ALL SELECT 'relation', id, version, tstamp,
+           row_number() OVER (PARTITION BY id ORDER BY version DESC) FROM relations) s
+  WHERE rn = 1),
+feed AS (
+  SELECT type, id, op, version, tstamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY type, id ORDER BY version DESC, tstamp DESC,
+           CASE op WHEN 'delete' THEN 3 WHEN 'modify' THEN 2 WHEN 'create' THEN 1 ELSE 0 END DESC) AS rn
+    FROM changes) c
+  WHERE rn = 1)
+SELECT coalesce(f.type, s.type) AS type, coalesce(f.id, s.id) AS id,
+       CASE WHEN f.op IS NOT NULL THEN f.version ELSE s.version END AS version,
+       CASE WHEN f.op IS NOT NULL THEN f.tstamp ELSE s.tstamp END AS tstamp,
+       CASE WHEN f.op IS NOT NULL THEN 'feed' ELSE 'snapshot' END AS origin
+FROM snap s FULL OUTER JOIN feed f ON s.type = f.type AND s.id = f.id
+WHERE f.op IS NULL OR f.op <> 'delete'
+"""

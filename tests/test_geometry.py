@@ -108,3 +108,40 @@ def test_ring_assembly_with_hole(spark):
     pieces = [("h", SQUARE), ("h", list(reversed(HOLE)))]
     out = assemble_rings(_lines(spark, pieces), ["rel"]).select(G.area("rings").alias("a")).first()
     assert out["a"] == pytest.approx(12.0)
+
+
+def test_covers_line_inside_near_edge_and_crossing(spark):
+    lines = [("inside", _pts((1, 1), (2, 1.5), (1.5, 3))), ("on_edge", _pts((0, 1), (0, 3))),
+             ("leaves", _pts((1, 1), (5, 1))), ("outside", _pts((5, 5), (6, 6))),
+             ("through_notch", _pts((1, 3), (3, 3))), ("in_arm", _pts((0.5, 0.5), (3.5, 1.5))),
+             ("around_hole", _pts((0.5, 0.5), (3.5, 0.5), (3.5, 3.5)))]
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("line", T.ArrayType(PT))])
+    ls = spark.createDataFrame(lines, schema)
+    j = _areas(spark).crossJoin(ls).filter(G.covers_line(F.col("rings"), F.col("line")))
+    got = {(r["key"], r["name"]) for r in j.collect()}
+    want = {("square", n) for n in ("inside", "on_edge", "through_notch", "in_arm", "around_hole")}
+    want |= {("multi", n) for n in ("inside", "on_edge", "through_notch", "in_arm", "around_hole")}
+    want |= {("ell", n) for n in ("inside", "on_edge", "in_arm")}
+    want |= {("holed", n) for n in ("on_edge", "through_notch", "around_hole")}
+    assert got == want
+
+
+def test_covers_line_fast_path_agrees_with_full_test(spark):
+    rnd = random.Random(11)
+    lines = []
+    for i in range(300):
+        x, y = rnd.uniform(-1, 13), rnd.uniform(-1, 13)
+        pts = [(x, y)]
+        for _ in range(rnd.randint(1, 4)):
+            x, y = x + rnd.uniform(-1.5, 1.5), y + rnd.uniform(-1.5, 1.5)
+            pts.append((x, y))
+        lines.append((i, _pts(*pts)))
+    lines.append((900, _pts((1, 1), (1, 3))))     # on the hole's edge
+    lines.append((901, _pts((2, 2), (2.5, 2.5))))  # inside the hole
+    ls = spark.createDataFrame(lines, "i long, line array<struct<x:double,y:double>>")
+    j = _areas(spark).crossJoin(ls).select(
+        "key", "i", G.covers_line(F.col("rings"), F.col("line")).alias("fast"),
+        G.covers_line_full(F.col("rings"), F.col("line")).alias("full"))
+    rows = j.collect()
+    assert all(r["fast"] == r["full"] for r in rows)
+    assert sum(r["fast"] for r in rows) > 20

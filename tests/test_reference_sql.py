@@ -15,6 +15,7 @@ CASES = [
     ("changed_entity_keys", changes.changed_entity_keys_query, changes.CHANGED_ENTITY_KEYS_SQL),
     ("dangling_references", changes.dangling_references_query, changes.DANGLING_REFERENCES_SQL),
     ("build_date_upsert", changes.build_date_upsert_query, changes.BUILD_DATE_UPSERT_SQL),
+    ("apply_change_feed", changes.apply_change_feed_query, changes.APPLY_CHANGE_FEED_SQL),
     ("catalog_rules", catalog.catalog_rules_query, catalog.CATALOG_RULES_SQL),
     ("dictionary_entries", catalog.dictionary_entries_query, catalog.DICTIONARY_ENTRIES_SQL),
     ("poi_class_texts", catalog.poi_class_texts_query, catalog.POI_CLASS_TEXTS_SQL),
