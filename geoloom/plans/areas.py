@@ -43,8 +43,32 @@ def valid_area(rings) -> F.Column:
 class Areas:
     """Area jobs over one snapshot; intermediate frames are built once."""
 
-    def __init__(self, snap: Snapshot):
+    def __init__(self, snap: Snapshot, boundary_cache_path: str | None = None):
+        """``boundary_cache_path``: where the country and region cache is kept.
+
+        A full build (no time window) with a path whose cache exists reloads
+        countries and regions from it instead of assembling their rings again.
+        """
         self.s = snap
+        self.boundary_cache_path = boundary_cache_path
+
+    def _cached(self, type_id: int) -> DataFrame | None:
+        """Country (5) or region (10) rows of the boundary cache, in the shape of the area rows."""
+        from ..sources.store import exists
+        path = self.boundary_cache_path
+        if not path or not exists(self.s.spark, f"{path}/_SUCCESS"):
+            return None
+        c = self.s.spark.read.parquet(path).filter(F.col("addr_type_id") == type_id)
+        return c.select(
+            "osm_key", "name", F.lit(None).cast("string").alias("member_role"),
+            F.lit(None).cast("long").alias("node_id"), F.lit(None).cast("string").alias("postcode"),
+            "area", F.exists("rings", lambda r: G.ring_signed_area(r) < 0).alias("has_inner"), "rings",
+            valid_area("rings").alias("valid"))
+
+    def write_boundary_cache(self, path: str) -> DataFrame:
+        """Store the country and region rows at ``path`` and read them back."""
+        self.boundary_cache.write.mode("overwrite").parquet(path)
+        return self.s.spark.read.parquet(path)
 
     # -- relation rings -------------------------------------------------
     def member_ways(self, relations: DataFrame, roles: list[str] | None) -> DataFrame:
@@ -86,6 +110,9 @@ class Areas:
     @cached_property
     def countries_full(self) -> DataFrame:
         """Country rows with their rings (outer with inner holes)."""
+        cached = self._cached(5)
+        if cached is not None:
+            return cached
         rels = self.admin_relations("2")
         outer = self.rings_by_role(rels, ["outer"]).filter(F.col("rings").isNotNull()).select(
             "relation_id", F.col("rings").alias("outer"), "valid")
@@ -116,7 +143,8 @@ class Areas:
 
     @cached_property
     def regions_full(self) -> DataFrame:
-        return self.level_by_role("4")
+        cached = self._cached(10)
+        return cached if cached is not None else self.level_by_role("4")
 
     @cached_property
     def districts_full(self) -> DataFrame:
@@ -268,7 +296,9 @@ def ring_validity_query(spark, data_dir):
 
 def boundary_cache_query(spark, data_dir):
     """Country and region rows stored once for reuse by full builds."""
-    return areas_for(spark, data_dir).boundary_cache.drop("rings")
+    from .state import state_path
+    return areas_for(spark, data_dir).write_boundary_cache(
+        state_path(spark, data_dir, "boundary_cache")).drop("rings")
 
 
 def countries_query(spark, data_dir):

@@ -165,9 +165,12 @@ def catalog_exclusions_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_tree_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Root-to-class paths of the class tree with texts and sibling ranks."""
+    """Root-to-class paths of the class tree with texts and sibling ranks; the nested JSON is written too."""
+    from .state import state_path
     t = load(spark, data_dir)
-    return catalog_tree(t.catalog, t.dictionary)
+    tree = catalog_tree(t.catalog, t.dictionary)
+    write_tree_json(tree, state_path(spark, data_dir, "catalog_tree_json"))
+    return tree
 
 
 def poi_class_texts_query(spark: SparkSession, data_dir: str) -> DataFrame:

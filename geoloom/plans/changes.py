@@ -52,8 +52,11 @@ def snapshot_entities(t) -> DataFrame:
 
 
 def latest_entity_versions_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per entity at its latest version over nodes, ways and relations."""
-    e = snapshot_entities(load(spark, data_dir))
+    """Write the merged snapshot and list its entities (one row per entity at its latest version)."""
+    from .state import state_path
+    out = state_path(spark, data_dir, "merged_snapshot")
+    write_merged_snapshot(spark, data_dir, out)
+    e = snapshot_entities(load(spark, out))
     return e.select("type", "id", "version", "tstamp", "changeset_id",
                     F.coalesce(F.size("tags"), F.lit(0)).cast("int").alias("n_tags"), "x", "y")
 
@@ -76,11 +79,23 @@ def write_merged_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> N
         "overwrite").parquet(f"{out_dir}/relation_members.parquet")
 
 
-def way_geometry_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line of every way of way_nodes from node positions (latest node versions)."""
+def write_way_lines(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Store the line of every way (from latest node positions) at ``path`` for later jobs.
+
+    The table is range-partitioned and sorted by way id, so a later join on
+    way id reads it without another sort.
+    """
     t = load(spark, data_dir)
-    lines = build_way_lines(t.way_nodes, latest(t.nodes))
-    return lines.select("way_id", "points", "n_points", "n_missing", "closed")
+    lines = build_way_lines(t.way_nodes, latest(t.nodes)).select(
+        "way_id", "points", "n_points", "n_missing", "closed")
+    lines.repartitionByRange("way_id").sortWithinPartitions("way_id").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def way_geometry_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line of every way of way_nodes from node positions (latest node versions), stored."""
+    from .state import state_path
+    return write_way_lines(spark, data_dir, state_path(spark, data_dir, "way_lines"))
 
 
 def latest_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +148,9 @@ def build_watermark(t) -> DataFrame:
 
 
 def build_watermark_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build state saved after a full build, one row per job."""
-    return build_watermark(load(spark, data_dir))
+    """Build state after a full build, one row per job, written in place of the old one."""
+    from .state import state_path
+    return save_watermark(build_watermark(load(spark, data_dir)), state_path(spark, data_dir, "build_state"))
 
 
 def save_watermark(state: DataFrame, path: str) -> DataFrame:
@@ -234,10 +250,10 @@ def write_settings(spark: SparkSession, build_state: DataFrame, path: str) -> Da
 
 
 def build_date_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build dates of both jobs upserted into an empty key-value settings table."""
+    """Build dates of both jobs upserted into the key-value settings table, written as a new version."""
+    from .state import state_path
     t = load(spark, data_dir)
-    empty = spark.createDataFrame([], "key string, value string")
-    return upsert_settings(empty, build_date_rows(t.build_state))
+    return write_settings(spark, t.build_state, state_path(spark, data_dir, "settings"))
 
 
 def dangling_references(t) -> DataFrame:
@@ -258,8 +274,15 @@ def dangling_references(t) -> DataFrame:
 
 
 def dangling_references_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """References from way_nodes and relation_members to absent entities."""
-    return dangling_references(load(spark, data_dir))
+    """References from way_nodes and relation_members to absent entities, written to a quarantine table.
+
+    Later jobs skip such references by construction: way lines leave out
+    absent nodes and member joins are inner joins.
+    """
+    from .state import state_path
+    path = state_path(spark, data_dir, "quarantine")
+    dangling_references(load(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # Reference SQL (DuckDB, tables as views) stating what the queries above return.

@@ -285,8 +285,9 @@ class Gazetteer:
                            F.col("b.pa_name").alias("name"), F.col("b.pa_full").alias("full_name"))
 
 
-def gazetteer_for(spark, data_dir) -> Gazetteer:
-    return Gazetteer(Hierarchy(Addresses(Areas(Snapshot(load(spark, data_dir))))))
+def gazetteer_for(spark, data_dir, boundary_cache: str | None = None) -> Gazetteer:
+    """Gazetteer jobs over the tables of ``data_dir``; ``boundary_cache`` names a country/region cache."""
+    return Gazetteer(Hierarchy(Addresses(Areas(Snapshot(load(spark, data_dir)), boundary_cache))))
 
 
 def streets_merged_query(spark, data_dir):
