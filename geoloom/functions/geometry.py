@@ -175,7 +175,7 @@ def segments_touch(ax, ay, bx, by, cx, cy, dx, dy) -> Column:
             | _on_segment(cx, cy, dx, dy, ax, ay) | _on_segment(cx, cy, dx, dy, bx, by))
 
 
-def covers_line(rings, line) -> Column:
+def covers_line(rings, line, box: tuple | None = None) -> Column:
     """Area covers a line (or the points of another area).
 
     Every vertex and every edge midpoint is covered, and no line edge crosses
@@ -185,15 +185,19 @@ def covers_line(rings, line) -> Column:
     Fast path: when no ring edge touches the line's bounding box, the box
     holds no boundary point, so the whole line lies on one side and the
     first vertex decides.  Only lines near a boundary pay for the
-    vertex-by-edge tests.
+    vertex-by-edge tests.  ``box`` gives the line's (xmin, ymin, xmax, ymax)
+    as columns computed once per row; without it the box is computed here.
     """
     rs, ln = _c(rings), _c(line)
-    b = bbox(ln)
+    if box is None:
+        b = bbox(ln)
+        box = (b["xmin"], b["ymin"], b["xmax"], b["ymax"])
+    xmin, ymin, xmax, ymax = (_c(v) for v in box)
 
     def touches_box(r):
         return F.exists(_edges(r), lambda j: (
-            (F.greatest(r[j]["x"], r[j + 1]["x"]) >= b["xmin"]) & (F.least(r[j]["x"], r[j + 1]["x"]) <= b["xmax"])
-            & (F.greatest(r[j]["y"], r[j + 1]["y"]) >= b["ymin"]) & (F.least(r[j]["y"], r[j + 1]["y"]) <= b["ymax"])))
+            (F.greatest(r[j]["x"], r[j + 1]["x"]) >= xmin) & (F.least(r[j]["x"], r[j + 1]["x"]) <= xmax)
+            & (F.greatest(r[j]["y"], r[j + 1]["y"]) >= ymin) & (F.least(r[j]["y"], r[j + 1]["y"]) <= ymax)))
 
     near = F.exists(rs, touches_box)
     first = covers_point(rs, ln[0]["x"], ln[0]["y"])

@@ -102,7 +102,8 @@ def covering(child: DataFrame, parent: DataFrame, *, kind: str = "point",
     if kind == "point":
         exact = covers_point(F.col("pa_rings"), F.col("px"), F.col("py"))
     elif kind == "line":
-        exact = covers_line(F.col("pa_rings"), F.col("c_pts"))
+        exact = covers_line(F.col("pa_rings"), F.col("c_pts"),
+                            (F.col("c_xmin"), F.col("c_ymin"), F.col("c_xmax"), F.col("c_ymax")))
     else:
         raise ValueError(f"unknown child kind {kind!r}")
     return pairs.filter(exact).drop("_lvl", "_cx", "_cy")
