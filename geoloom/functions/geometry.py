@@ -160,6 +160,41 @@ def covers_point(rings, px, py) -> Column:
     return F.coalesce(F.exists(rs, on_ring) | (total % 2 == 1), F.lit(False))
 
 
+def ring_edges(rings) -> Column:
+    """All edges of all rings as an array of struct(ax, ay, bx, by)."""
+    def of_ring(r):
+        return F.transform(_edges(r), lambda i: F.struct(
+            r[i]["x"].alias("ax"), r[i]["y"].alias("ay"), r[i + 1]["x"].alias("bx"), r[i + 1]["y"].alias("by")))
+    return F.flatten(F.transform(_c(rings), of_ring))
+
+
+def edges_near(edges, xmin, ymin, ymax) -> Column:
+    """Edges whose y-range meets [ymin, ymax] and that reach x >= xmin.
+
+    For a point inside that band and right of ``xmin``, these are all the
+    edges a ray cast to +x can cross and all edges the point can lie on, so
+    ``covers_point_edges`` over them equals ``covers_point`` over all rings.
+    """
+    return F.filter(_c(edges), lambda e: (F.greatest(e["ay"], e["by"]) >= ymin)
+                    & (F.least(e["ay"], e["by"]) <= ymax) & (F.greatest(e["ax"], e["bx"]) >= xmin))
+
+
+def covers_point_edges(edges, px, py) -> Column:
+    """``covers_point`` over an edge list (see ``ring_edges`` and ``edges_near``)."""
+    es, x, y = _c(edges), _c(px), _c(py)
+
+    def on_edge(e):
+        return _on_segment(e["ax"], e["ay"], e["bx"], e["by"], x, y)
+
+    def cross(e):
+        straddle = (e["ay"] > y) != (e["by"] > y)
+        o = _orient(e["ax"], e["ay"], e["bx"], e["by"], x, y)
+        return F.when(straddle & ((o > 0) == (e["by"] > e["ay"])), 1).otherwise(0)
+
+    total = F.aggregate(es, F.lit(0), lambda acc, e: acc + cross(e))
+    return F.coalesce(F.exists(es, on_edge) | (total % 2 == 1), F.lit(False))
+
+
 def _segments_cross_properly(ax, ay, bx, by, cx, cy, dx, dy) -> Column:
     o1 = _orient(ax, ay, bx, by, cx, cy)
     o2 = _orient(ax, ay, bx, by, dx, dy)

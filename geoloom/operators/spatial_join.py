@@ -10,13 +10,18 @@ box test and the exact cover test.
 
 Physical plan:
 
-* When the parents' geometry is small (checked: total vertex bytes below
-  ``broadcast_bytes``), the cell table (keys and boxes only) and the ring
-  table (one row per parent) are broadcast: children never shuffle and each
-  ring is shipped once, not once per cell.
-* Otherwise cells carry their rings and both sides shuffle on (level, cell).
-  A big parent spreads its children over up to 64 cells, and AQE's skew-join
-  split handles cells that are still hot.
+* Point children: every cell carries only the ring edges that can decide
+  for a point inside it (edges meeting the cell's horizontal band and
+  reaching its left side: a ray cast to +x crosses nothing else), so the
+  exact test scans a fraction of the ring and no row carries a whole large
+  ring.  The summed size of these edge lists is measured before the join;
+  below ``broadcast_bytes`` the cell table is broadcast and children never
+  shuffle.
+* Line children need whole rings: when the parents' vertices are small
+  (measured the same way) the rings are broadcast once per parent;
+  otherwise cells carry their rings and both sides shuffle on (level, cell).
+* A big parent spreads its children over up to 64 cells, and AQE's
+  skew-join split handles cells that are still hot.
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geometry import covers_line, covers_point
+from ..functions.geometry import covers_line, covers_point_edges, edges_near, ring_edges
 
 # Grid levels: cell side is 2**level degrees, clamped to this range.
 MIN_LEVEL = -24
@@ -37,6 +42,7 @@ CELLS_PER_AXIS = 8
 # Parents whose vertices take fewer bytes than this are broadcast.
 BROADCAST_BYTES = 256 * 1024 * 1024
 _BYTES_PER_VERTEX = 48
+_BYTES_PER_EDGE = 80
 
 
 def _level(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
@@ -66,46 +72,52 @@ def covering(child: DataFrame, parent: DataFrame, *, kind: str = "point",
     """
     parent = parent.withColumn("_lvl", _level(F.col("pa_xmin"), F.col("pa_ymin"),
                                               F.col("pa_xmax"), F.col("pa_ymax")))
-    parent = parent.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = parent.agg(F.collect_set("_lvl").alias("levels"),
-                       F.sum(F.size(F.flatten("pa_rings"))).alias("verts")).first()
-    levels = sorted(stats["levels"] or [])
-    nbytes = (stats["verts"] or 0) * _BYTES_PER_VERTEX
-    small = nbytes < broadcast_bytes
-
     s = F.pow(F.lit(2.0), F.col("_lvl"))
     xs = F.sequence(F.floor(F.col("pa_xmin") / s).cast("long"), F.floor(F.col("pa_xmax") / s).cast("long"))
     ys = F.sequence(F.floor(F.col("pa_ymin") / s).cast("long"), F.floor(F.col("pa_ymax") / s).cast("long"))
-    cells = parent.select("*", F.explode(xs).alias("_cx")).select("*", F.explode(ys).alias("_cy"))
-
-    kids = child.select("*", F.explode(F.array(*[F.lit(v) for v in levels]).cast("array<int>")).alias("_lvl"))
-    kids = kids.select("*", _cell(F.col("c_xmin"), F.col("_lvl")).alias("_cx"),
-                       _cell(F.col("c_ymin"), F.col("_lvl")).alias("_cy"))
-
     box = ((F.col("pa_xmin") <= F.col("c_xmin")) & (F.col("c_xmax") <= F.col("pa_xmax"))
            & (F.col("pa_ymin") <= F.col("c_ymin")) & (F.col("c_ymax") <= F.col("pa_ymax")))
-    cond = [kids["_lvl"] == cells["_lvl"], kids["_cx"] == cells["_cx"], kids["_cy"] == cells["_cy"]]
-
-    if small:
-        geo = parent.select(F.col("pa_key").alias("_gk"), F.col("pa_rings").alias("_rings"))
-        cells = cells.drop("pa_rings")
-        cond_kv = cond + [kids[a] == cells[b] for a, b in on]
-        pairs = kids.join(F.broadcast(cells), cond_kv).filter(box)
-        pairs = pairs.drop(cells["_lvl"]).drop(cells["_cx"]).drop(cells["_cy"])
-        pairs = pairs.join(F.broadcast(geo), F.col("pa_key") == F.col("_gk")).withColumnRenamed(
-            "_rings", "pa_rings").drop("_gk")
-    else:
-        cond_kv = cond + [kids[a] == cells[b] for a, b in on]
-        pairs = kids.join(cells, cond_kv).filter(box)
-        pairs = pairs.drop(cells["_lvl"]).drop(cells["_cx"]).drop(cells["_cy"])
 
     if kind == "point":
-        exact = covers_point(F.col("pa_rings"), F.col("px"), F.col("py"))
+        # Each cell carries only the edges that can decide for a point inside it.
+        cells = parent.withColumn("_all_edges", ring_edges(F.col("pa_rings"))).drop("pa_rings")
+        cells = cells.select("*", F.explode(xs).alias("_cx")).select("*", F.explode(ys).alias("_cy"))
+        cells = cells.withColumn("_edges", edges_near(
+            F.col("_all_edges"), F.col("_cx") * s, F.col("_cy") * s, (F.col("_cy") + 1) * s)).drop("_all_edges")
+        cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
+        stats = cells.agg(F.collect_set("_lvl").alias("levels"),
+                          F.sum(F.size("_edges")).alias("n")).first()
+        nbytes = (stats["n"] or 0) * _BYTES_PER_EDGE
     elif kind == "line":
-        exact = covers_line(F.col("pa_rings"), F.col("c_pts"),
-                            (F.col("c_xmin"), F.col("c_ymin"), F.col("c_xmax"), F.col("c_ymax")))
+        parent = parent.persist(StorageLevel.MEMORY_AND_DISK)
+        stats = parent.agg(F.collect_set("_lvl").alias("levels"),
+                           F.sum(F.size(F.flatten("pa_rings"))).alias("n")).first()
+        nbytes = (stats["n"] or 0) * _BYTES_PER_VERTEX
+        cells = parent.drop("pa_rings") if nbytes < broadcast_bytes else parent
+        cells = cells.select("*", F.explode(xs).alias("_cx")).select("*", F.explode(ys).alias("_cy"))
     else:
         raise ValueError(f"unknown child kind {kind!r}")
+    levels = sorted(stats["levels"] or [])
+    small = nbytes < broadcast_bytes
+
+    kids = child.select("*", F.explode(F.array(*[F.lit(v) for v in levels]).cast("array<int>")).alias("_lvl"))
+    kids = kids.select("*", _cell(F.col("c_xmin"), F.col("_lvl")).alias("_cx"),
+                       _cell(F.col("c_ymin"), F.col("_lvl")).alias("_cy"))
+    cond = [kids["_lvl"] == cells["_lvl"], kids["_cx"] == cells["_cx"], kids["_cy"] == cells["_cy"]]
+    cond += [kids[a] == cells[b] for a, b in on]
+    pairs = kids.join(F.broadcast(cells) if small else cells, cond).filter(box)
+    pairs = pairs.drop(cells["_lvl"]).drop(cells["_cx"]).drop(cells["_cy"])
+
+    if kind == "point":
+        exact = covers_point_edges(F.col("_edges"), F.col("px"), F.col("py"))
+        return pairs.filter(exact).drop("_lvl", "_cx", "_cy", "_edges")
+    # Lines need whole rings: broadcast once per parent when small, else carried by the cells
+    # (a key join here would put all children of a hot parent in one task).
+    if small:
+        geo = parent.select(F.col("pa_key").alias("_gk"), F.col("pa_rings"))
+        pairs = pairs.join(F.broadcast(geo), F.col("pa_key") == F.col("_gk")).drop("_gk")
+    exact = covers_line(F.col("pa_rings"), F.col("c_pts"),
+                        (F.col("c_xmin"), F.col("c_ymin"), F.col("c_xmax"), F.col("c_ymax")))
     return pairs.filter(exact).drop("_lvl", "_cx", "_cy")
 
 

@@ -145,3 +145,38 @@ def test_covers_line_fast_path_agrees_with_full_test(spark):
     rows = j.collect()
     assert all(r["fast"] == r["full"] for r in rows)
     assert sum(r["fast"] for r in rows) > 20
+
+
+def test_cover_join_stars_with_holes_equals_brute_force(spark):
+    import math
+    rnd = random.Random(3)
+    parents = []
+    for i in range(12):
+        cx, cy, r0 = rnd.uniform(0, 30), rnd.uniform(0, 30), rnd.uniform(2, 15)
+        n = rnd.randint(12, 40)
+        star = [(cx + r0 * (0.4 + 0.6 * rnd.random()) * math.cos(2 * math.pi * k / n),
+                 cy + r0 * (0.4 + 0.6 * rnd.random()) * math.sin(2 * math.pi * k / n)) for k in range(n)]
+        rings = [ring(*star)]
+        if i % 3 == 0:
+            h = r0 * 0.2
+            rings.append(list(reversed(ring((cx - h, cy - h), (cx + h, cy - h), (cx + h, cy + h), (cx - h, cy + h)))))
+        parents.append((f"s{i}", rings))
+    pts = [(i, rnd.uniform(-5, 50), rnd.uniform(-5, 50)) for i in range(1500)]
+    k = 10000
+    for _, rs in parents:
+        for rg in rs:
+            for a, b in zip(rg[:-1], rg[1:]):
+                pts.append((k, a["x"], a["y"]))
+                pts.append((k + 1, (a["x"] + b["x"]) / 2, (a["y"] + b["y"]) / 2))
+                k += 2
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("rings", RINGS)])
+    par = parent_frame(spark.createDataFrame(parents, schema), F.col("key"), F.col("rings")).drop("key", "rings")
+    kids = point_child(spark.createDataFrame(pts, "pid long, x double, y double"))
+    brute = {(r["pid"], r["pa_key"]) for r in kids.crossJoin(par).filter(
+        G.covers_point(F.col("pa_rings"), F.col("px"), F.col("py"))).select("pid", "pa_key").collect()}
+    for limit in (1 << 30, 0):
+        got = [(r["pid"], r["pa_key"]) for r in covering(kids, par, kind="point", broadcast_bytes=limit)
+               .select("pid", "pa_key").collect()]
+        assert len(got) == len(set(got))
+        assert set(got) == brute
+    assert len(brute) > 300
