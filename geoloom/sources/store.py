@@ -1,11 +1,11 @@
 """Versioned tables on the shared file system.
 
-A published table is a folder of numbered versions plus a small ``CURRENT``
-pointer file naming the version readers should use.  A job writes a whole
-new version first and moves the pointer last, so readers never see a
-half-written table and a job that stops midway leaves the old version in
-place.  The pointer is written through Hadoop's FileSystem API, so the same
-code works on a local folder, HDFS or an object store.
+A published table is a folder of numbered versions plus one small pointer
+file per version.  A job writes a whole new version first and creates its
+pointer last, so readers never see a half-written table and a job that stops
+midway leaves the old version current.  Pointers are written through Hadoop's
+FileSystem API, so the same code works on a local folder, HDFS or an object
+store.
 """
 
 from __future__ import annotations
@@ -42,52 +42,71 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file: write a sibling, then rename it over the target."""
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that must not exist yet: a sibling first, then renamed into place.
+
+    Nothing is ever overwritten or removed, so a reader sees either no file
+    or the whole file.
+    """
     fs, p = _fs(spark, path)
-    tmp = spark._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.{id(text)}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise RuntimeError(f"could not publish {path}")
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
 class VersionedTable:
-    """A parquet table kept as numbered versions with a CURRENT pointer file.
+    """A parquet table kept as numbered versions with one pointer file per version.
 
-    The pointer holds ``<epoch>\\t<version folder>``; ``epoch`` is the number of
-    the batch or day that produced the version, so a replayed batch can be
-    recognised and skipped.
+    Version ``epoch`` is written to ``v-<epoch>``; then the pointer
+    ``_versions/<epoch>`` naming it is created.  The current version is the
+    one with the highest pointer.  ``epoch`` is the number of the batch or
+    day that produced the version, so a replayed batch can be recognised and
+    skipped.  Nothing is overwritten in place or deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _pointer(self) -> str:
-        return f"{self.path}/CURRENT"
-
     def current(self) -> tuple[int, str] | None:
-        text = read_text(self.spark, self._pointer())
-        if not text:
+        epochs = [int(n) for n in list_names(self.spark, f"{self.path}/_versions") if n.isdigit()]
+        if not epochs:
             return None
-        epoch, target = text.strip().split("\t")
-        return int(epoch), target
+        epoch = max(epochs)
+        return epoch, read_text(self.spark, f"{self.path}/_versions/{epoch:09d}").strip()
 
     def read(self) -> DataFrame | None:
         cur = self.current()
         return None if cur is None else self.spark.read.parquet(cur[1])
 
+    def target(self, epoch: int) -> str:
+        """Folder of version ``epoch``."""
+        return f"{self.path}/v-{epoch:09d}"
+
+    def point(self, epoch: int) -> None:
+        """Make version ``epoch`` (already written) the current one."""
+        if self.current() is not None and self.current()[0] >= epoch:
+            return
+        write_new_text(self.spark, f"{self.path}/_versions/{epoch:09d}", self.target(epoch))
+
     def commit(self, epoch: int, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as version ``epoch``, move the pointer to it and return it read back."""
-        target = f"{self.path}/v-{epoch:09d}"
+        """Write ``df`` as version ``epoch``, make it current and return it read back."""
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(target)
-        write_text(self.spark, self._pointer(), f"{epoch}\t{target}")
-        return self.spark.read.parquet(target)
+        w.parquet(self.target(epoch))
+        self.point(epoch)
+        return self.spark.read.parquet(self.target(epoch))
