@@ -345,7 +345,11 @@ def poi_index_name(poi: Poi, address: DataFrame, lang: str = "ru") -> DataFrame:
 
 def build_poi(poi: Poi, gazetteer, lang: str = "ru") -> DataFrame:
     """Full POI table: one row per (entity, class) with texts, contacts and address."""
-    addr = cut(poi_address(poi, gazetteer))
+    return poi_rows(poi, cut(poi_address(poi, gazetteer)), lang)
+
+
+def poi_rows(poi: Poi, addr: DataFrame, lang: str = "ru") -> DataFrame:
+    """POI rows with texts, contacts and positions, and the address columns of ``addr``."""
     idx = poi_index_name(poi, addr, lang)
     texts = poi.attribute_texts.filter(F.col("lang") == lang).select("osm_key", "class", F.col("attrs").alias(f"tags_{lang}"))
     base = poi.classified.select("osm_key", "class", "kind", "tags")
