@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.llm import textbytes as tb
-from geoloom.session import configure, ship_package
+from geoloom.llm.membership import without
+from geoloom.session import configure, cut, ship_package
 
 Q = 8
 EDITS = 0.08
@@ -210,8 +211,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that hold no benchmark passage, with the columns of ``docs``."""
-    found = find_benchmark_passages(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("_found")).distinct()
-    return docs.join(found, docs[id_col] == found["_found"], "left_anti")
+    found = find_benchmark_passages(docs, benchmark, id_col, text_col).select(id_col).distinct()
+    return without(docs, id_col, cut(found))
 
 
 def benchmark_passages_query(spark: SparkSession, sf_dir: str) -> DataFrame:

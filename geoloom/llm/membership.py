@@ -49,3 +49,13 @@ def mark_members(rows: DataFrame, key: str, wanted: DataFrame, flag: str, bits:
 def prune(rows: DataFrame, key: str, wanted: DataFrame, bits: int = BITS) -> DataFrame:
     """Rows whose key may occur in the only column of ``wanted``; an exact join has to follow."""
     return mark_members(rows, key, wanted, "_hit", bits).where("_hit").drop("_hit")
+
+
+def without(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
+    """Rows whose key isn't in the only column of ``unwanted``; only rows that may be in it shuffle."""
+    flag = "_".join([*rows.columns, "hit"])
+    marked = mark_members(rows, key, unwanted, flag)
+    gone = unwanted.toDF("_gone")
+    doubtful = marked.where(F.col(f"`{flag}`"))
+    return (marked.where(~F.col(f"`{flag}`")).unionByName(doubtful.join(gone, doubtful[key] == gone["_gone"], "left_anti"))
+            .select(*rows.columns))

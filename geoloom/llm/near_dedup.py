@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from geoloom.llm import textbytes as tb
 from geoloom.llm.components import connected_components
-from geoloom.llm.membership import prune
+from geoloom.llm.membership import prune, without
 from geoloom.session import configure, cut, ship_package
 
 CHUNKS, WIDTH = 12, 5
@@ -172,8 +172,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each component, with the columns of ``docs``."""
-    gone = near_duplicates(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    gone = near_duplicates(docs, id_col, text_col).where("not kept").select(id_col)
+    return without(docs, id_col, cut(gone))
 
 
 def near_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:
