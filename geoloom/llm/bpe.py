@@ -29,11 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.llm import textbytes as tb
-from geoloom.session import configure, ship_package
+from geoloom.llm.settings import configure_texts
+from geoloom.session import ship_package
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Text bytes of one block of documents, and of the corpus for each word task.
-BLOCK_BYTES, WORD_TASK_BYTES = 16 << 20, 24 << 20
+BLOCK_BYTES, WORD_TASK_BYTES = 6 << 20, 24 << 20
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -58,7 +59,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array,
         sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
         at = 0
         while at < len(batch):
-            stop = at + max(1, int(np.searchsorted(np.cumsum(sizes[at:]), 1 << 20, side="right")))
+            stop = at + max(1, int(np.searchsorted(np.cumsum(sizes[at:]), 1 << 19, side="right")))
             found = [find(t) if t else [] for t in batch.column(1).slice(at, stop - at).to_pylist()]
             ids.append(batch.column(0).slice(at, stop - at))
             counts += [len(f) for f in found]
@@ -143,34 +144,29 @@ def gather(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarra
     return values[np.cumsum(step)]
 
 
-def _reassemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
-    """One block's documents with their ids."""
-    parts = [(t, n, zstandard.decompress(x)) for t, n, x in
-             sorted(zip(words["task"].to_pylist(), words["n"].to_pylist(), words["ids"].to_pylist(), strict=True))]
-    size = np.concatenate([np.frombuffer(x, np.int32, n) for _, n, x in parts] or [np.zeros(0, np.int32)]).astype(np.int64)
-    ids = np.concatenate([np.frombuffer(x, np.int32, -1, 4 * n) for _, n, x in parts] or [np.zeros(0, np.int32)])
-    start = np.cumsum(size) - size
-    names, offsets, values, total = [], [np.zeros(1, np.int64)], [], 0
-    for row in range(len(blocks)):
-        counts = np.array(blocks["counts"][row].as_py(), np.int64)
-        order = np.frombuffer(zstandard.decompress(blocks["word_order"][row].as_py()), np.uint8)
-        order = np.ascontiguousarray(order.reshape(4, -1).T).view(np.int32).ravel()
-        tokens = np.concatenate(([0], np.cumsum(size[order])))
-        names += blocks["doc_ids"][row].as_py()
-        offsets.append(total + tokens[np.cumsum(counts)])
-        values.append(gather(ids, start[order], size[order]))
-        total += len(values[-1])
-    lists = pa.ListArray.from_arrays(pa.array(np.concatenate(offsets), pa.int32()), pa.array(np.concatenate(values or [ids[:0]])))
-    return pa.table({"id": pa.array(names, pa.int64()), "ids": lists})
+def _reassemble(finish):
+    def run(blocks: pa.Table, words: pa.Table) -> pa.Table:
+        """One block's documents with their ids, which ``finish`` turns into rows."""
+        parts = [(t, n, zstandard.decompress(x)) for t, n, x in
+                 sorted(zip(words["task"].to_pylist(), words["n"].to_pylist(), words["ids"].to_pylist(), strict=True))]
+        size = np.concatenate([np.frombuffer(x, np.int32, n) for _, n, x in parts] or [np.zeros(0, np.int32)])
+        ids = np.concatenate([np.frombuffer(x, np.int32, -1, 4 * n) for _, n, x in parts] or [np.zeros(0, np.int32)])
+        start = np.cumsum(size) - size
+        done = []
+        for row in range(len(blocks)):
+            order = np.frombuffer(zstandard.decompress(blocks["word_order"][row].as_py()), np.uint8)
+            order = np.ascontiguousarray(order.reshape(4, -1).T).view(np.int32).ravel()
+            ends = np.concatenate(([0], np.cumsum(size[order])))[np.cumsum(blocks["counts"][row].as_py())]
+            done.append(finish(blocks["doc_ids"][row].values, np.concatenate(([0], ends)), gather(ids, start[order], size[order])))
+        return pa.concat_tables(done)
+    return run
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, ids): the token ids of every document, as an array of ints.
+def _id_lists(doc_ids: pa.Array, ends: np.ndarray, values: np.ndarray) -> pa.Table:
+    return pa.table({"id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))})
 
-    Null and empty texts have no ids.  Ids of documents are integers; rows that
-    repeat one are encoded each on their own.  ``ranks`` is a vocabulary, whose
-    size doesn't depend on the documents.
-    """
+
+def _encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str, text_col: str, finish, shape: str) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -178,10 +174,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     words = (texts.mapInArrow(_send_words(tasks), "task int, block string, n int, words binary")
              .groupBy("task").applyInArrow(_encode_words(ranks), "task int, block string, n int, ids binary"))
     order = texts.mapInArrow(_send_order(tasks), "block string, doc_ids array<long>, counts array<long>, word_order binary")
-    return (order.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_reassemble, "id long, ids array<int>")
+    return (order.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_reassemble(finish), shape)
             .withColumnRenamed("id", id_col))
 
 
+def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, ids): the token ids of every document, as an array of ints.
+
+    Null and empty texts have no ids.  Ids of documents are integers; rows that
+    repeat one are encoded each on their own.  ``ranks`` is a vocabulary, whose
+    size doesn't depend on the documents.
+    """
+    return _encode(docs, ranks, id_col, text_col, _id_lists, "id long, ids array<int>")
+
+
 class TokenBytes:
     """The table that decoding joins ids with: the bytes of every token."""
 
@@ -225,20 +231,20 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
     """
     table = TokenBytes(ranks)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(table.join(ids)).hexdigest())
-                    for ids in _token_lists(batch.column(1))]
-            n, a, b = zip(*rows, strict=True) if rows else ([], [], [])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), batch.column(1), pa.array(a, pa.string()), pa.array(b, pa.string())],
-                                             ["id", "n_tokens", "ids", "ids_sha256", "decoded_sha256"])
+    def digests(doc_ids: pa.Array, ends: np.ndarray, values: np.ndarray) -> pa.Table:
+        each = [values[a:z] for a, z in zip(ends[:-1], ends[1:], strict=True)]
+        return (_id_lists(doc_ids, ends, values)
+                .append_column("n_tokens", pa.array(np.diff(ends)))
+                .append_column("ids_sha256", pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in each], pa.string()))
+                .append_column("decoded_sha256", pa.array([hashlib.sha256(table.join(ids)).hexdigest() for ids in each], pa.string()))
+                .select(["id", "n_tokens", "ids", "ids_sha256", "decoded_sha256"]))
 
-    return (encode(docs, ranks, id_col, text_col)
-            .mapInArrow(run, "id long, n_tokens long, ids array<int>, ids_sha256 string, decoded_sha256 string").withColumnRenamed("id", id_col))
+    return _encode(docs, ranks, id_col, text_col, digests,
+                   "id long, n_tokens long, ids array<int>, ids_sha256 string, decoded_sha256 string")
 
 
 def bpe_round_trip_query(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as digests; ``tokenizers`` defaults to TOKENIZER_DIR."""
-    configure(spark)
+    configure_texts(spark)
     ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS))
     return round_trip(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks).drop("ids")
