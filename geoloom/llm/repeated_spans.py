@@ -35,15 +35,18 @@ from pyspark.sql import functions as F
 
 from geoloom.llm import textbytes as tb
 from geoloom.llm.membership import mark_members
-from geoloom.session import configure, cut, ship_package
+from geoloom.llm.settings import configure_texts
+from geoloom.session import cut, ship_package
 
 LENGTH = 400
 GRAM = 24
 # Text bytes for each bucket, before pieces overlap (about threefold).
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 3 << 19
 # Texts sampled to find common short grams, and the share of them that makes a gram common.
 SAMPLED_TEXTS, COMMON_SHARE = 2000, 0.01
-_CHUNK = 1 << 20
+# Bytes of pieces that a task gathers before it sends them.
+HELD_BYTES = 28 << 20
+_CHUNK = 1 << 19
 _PIECE = 1 << 15
 
 
@@ -128,7 +131,7 @@ def _deal(common: np.ndarray, buckets: int, length: int):
                                 places = sent[bucket][piece]
                                 held += 16 if places else len(piece) + 200
                                 places += (name, s + shift)
-                    if held > 48 << 20:
+                    if held > HELD_BYTES:
                         yield table(flush(sent))
                         sent, held = defaultdict(lambda: defaultdict(list)), 0
         if sent:
@@ -153,8 +156,8 @@ def repeated_starts(data: np.ndarray, valid: np.ndarray, copies: np.ndarray, len
     tied = np.zeros(len(data) + 1, np.int32)
     tied[cover + 1] = _repeated(ranks)
     np.cumsum(tied, out=tied)
-    at = np.arange(len(valid))
-    near = tied[np.minimum(at + period, len(data))] > tied[at]
+    near = np.zeros(len(valid), bool)
+    near[:-period] = tied[period:-1] > tied[:-1 - period]
     left = np.flatnonzero(valid & near & ~copies)
     also = np.flatnonzero(valid & near & copies)  # known to repeat; others may equal them
     full = prints.spans(np.concatenate((left, also)), np.concatenate((left, also)) + length)
@@ -268,6 +271,6 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def repeated_spans_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document keeps without repeated 400-byte strings, as counts and a digest."""
-    configure(spark)
+    configure_texts(spark)
     out = remove_repeated_spans(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -20,12 +20,12 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
-    """base**0 ... base**(n-1) modulo 2**64; kept per process and grown by doubling."""
+    """base**0 ... base**(n-1) modulo 2**64; kept per process and grown as needed."""
     table = _powers.get(base)
     if table is None or len(table) < n:
-        table = np.full(max(n, 1 << 16, 2 * len(table) if table is not None else 0), base, dtype=np.uint64)
+        table = np.full(max(n + n // 4, 1 << 16), base, dtype=np.uint64)
         table[0] = 1
-        _powers[base] = table = np.multiply.accumulate(table)
+        _powers[base] = np.multiply.accumulate(table, out=table)
     return table[:n]
 
 
@@ -61,7 +61,9 @@ class Fingerprints:
     def __init__(self, data: np.ndarray) -> None:
         n = len(data)
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[data] * _power_table(_BASE, n), out=self.sums[1:])
+        self.sums[1:] = _BYTE_VALUE[data]
+        self.sums[1:] *= _power_table(_BASE, n)
+        np.cumsum(self.sums, out=self.sums)
         self.inverse = _power_table(pow(_BASE, -1, 2**64), n + 1)
 
     def windows(self, length: int) -> np.ndarray:
