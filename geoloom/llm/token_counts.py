@@ -24,13 +24,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.session import configure, ship_package
+from geoloom.llm.settings import configure_texts
+from geoloom.session import ship_package
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 # Words whose count a task remembers, and the longest of them.
-REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 400_000, 64
 
 
 def _byte_letters() -> dict[str, int]:
@@ -142,6 +143,6 @@ def count_tokens(docs: DataFrame, pieces: list[tuple[int, ...]], id_col: str = "
 
 def token_counts_query(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Word-piece counts of every document; ``tokenizers`` defaults to TOKENIZER_DIR."""
-    configure(spark)
+    configure_texts(spark)
     pieces = read_pieces(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY))
     return count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), pieces)
