@@ -31,11 +31,21 @@ def _edges(line: Column):
         F.array().cast("array<int>"))
 
 
+def _cross(r: Column, i: Column, origin: Column) -> Column:
+    """Cross product of the ends of edge i, seen from ``origin``."""
+    ax, ay = r[i]["x"] - origin["x"], r[i]["y"] - origin["y"]
+    bx, by = r[i + 1]["x"] - origin["x"], r[i + 1]["y"] - origin["y"]
+    return ax * by - bx * ay
+
+
 def ring_signed_area(ring) -> Column:
-    """Shoelace area of one ring: positive when counter-clockwise."""
+    """Shoelace area of one ring: positive when counter-clockwise.
+
+    Coordinates are taken from the ring's first point, so that small areas
+    far from the origin keep their digits.
+    """
     r = _c(ring)
-    s = F.aggregate(_edges(r), F.lit(0.0),
-                    lambda acc, i: acc + (r[i]["x"] * r[i + 1]["y"] - r[i + 1]["x"] * r[i]["y"]))
+    s = F.aggregate(_edges(r), F.lit(0.0), lambda acc, i: acc + _cross(r, i, r[0]))
     return F.when(F.size(r) >= 3, s / 2.0).otherwise(F.lit(0.0))
 
 
@@ -85,15 +95,16 @@ def line_centroid(line) -> Column:
 def area_centroid(rings) -> Column:
     """Area-weighted centroid of oriented rings as struct(x, y); NULL if area is 0."""
     rs = _c(rings)
+    origin = rs[0][0]
 
     def ring_terms(r):
         acc0 = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
 
         def step(a, i):
-            cross = r[i]["x"] * r[i + 1]["y"] - r[i + 1]["x"] * r[i]["y"]
+            cross = _cross(r, i, origin)
             return F.struct((a["a"] + cross).alias("a"),
-                            (a["cx"] + (r[i]["x"] + r[i + 1]["x"]) * cross).alias("cx"),
-                            (a["cy"] + (r[i]["y"] + r[i + 1]["y"]) * cross).alias("cy"))
+                            (a["cx"] + (r[i]["x"] + r[i + 1]["x"] - 2 * origin["x"]) * cross).alias("cx"),
+                            (a["cy"] + (r[i]["y"] + r[i + 1]["y"] - 2 * origin["y"]) * cross).alias("cy"))
         return F.aggregate(_edges(r), acc0, step)
 
     acc0 = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
@@ -102,7 +113,7 @@ def area_centroid(rings) -> Column:
         (a["cx"] + ring_terms(r)["cx"]).alias("cx"),
         (a["cy"] + ring_terms(r)["cy"]).alias("cy")))
     return F.when(rs.isNull() | (tot["a"] == 0), F.lit(None)).otherwise(F.struct(
-        (tot["cx"] / (3.0 * tot["a"])).alias("x"), (tot["cy"] / (3.0 * tot["a"])).alias("y")))
+        (origin["x"] + tot["cx"] / (3.0 * tot["a"])).alias("x"), (origin["y"] + tot["cy"] / (3.0 * tot["a"])).alias("y")))
 
 
 def nearest_vertex(line, px, py) -> Column:

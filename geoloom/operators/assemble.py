@@ -29,7 +29,7 @@ def _as_xy(points) -> np.ndarray:
 
 
 def _signed_area(ring: np.ndarray) -> float:
-    x, y = ring[:, 0], ring[:, 1]
+    x, y = (ring - ring[:1]).T  # from the first point, so that small areas keep their digits
     return float(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1]) / 2.0)
 
 

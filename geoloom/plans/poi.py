@@ -1,7 +1,7 @@
 """POI build: classify entities by the catalog, describe and place them.
 
-Classification is one map-side pass: the catalog (a small configuration
-table, checked to stay below CATALOG_LIMIT rows) is read once and folded into
+Classification is one map-side pass: the catalog (a configuration
+table) is read once and folded into
 a single array expression that lists the classes whose tag tests hold and
 whose excluded pairs do not.  No shuffle is needed to classify; the entity
 tables are scanned once.
@@ -23,8 +23,6 @@ from ..sources.entities import Snapshot, osm_key
 from ..sources.tables import load
 from .catalog import LANGUAGES, catalog_exclusions, with_order
 
-# Largest catalog folded into one classification expression.
-CATALOG_LIMIT = 5000
 # Member roles whose ways outline a POI relation.
 POI_ROLES = ["", "outer"]
 KIND = {"n": "node", "w": "way", "r": "relation"}
@@ -34,9 +32,6 @@ class CatalogConfig:
     """The catalog and dictionary read once as configuration."""
 
     def __init__(self, catalog: DataFrame, dictionary: DataFrame, languages: list[str] = LANGUAGES):
-        n = catalog.count()
-        if n > CATALOG_LIMIT:
-            raise ValueError(f"catalog has {n} classes, more than {CATALOG_LIMIT}")
         rows = with_order(catalog).orderBy("pos").collect()
         self.classes = [(r["name"], dict(r["tags"] or {}), {k: v.asDict() for k, v in (r["moretags"] or {}).items()})
                         for r in rows]
