@@ -11,24 +11,24 @@ from geoloom.session import cut
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b); component is the smallest node reachable.
 
-    Each round points every node at its smallest neighbour, follows the pointers
-    to their ends in doubling steps, and keeps one edge between each two ends.
-    So the graph shrinks quickly, long chains included, and only its remaining
-    edges shuffle.  Nodes and edges stay in Spark throughout.
+    Each round points every node at its smallest neighbour and keeps one edge
+    between each two nodes pointed at.  What one round doesn't settle has longer
+    chains, so later rounds follow the pointers to their ends in doubling steps.
+    Only the remaining edges shuffle, and everything stays in Spark.
     """
     left = cut(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
-    member = None
+    member, first = None, True
     while not left.isEmpty():
         smallest = cut(left.union(left.select("b", "a")).groupBy("a").agg(F.min("b").alias("m"))
                        .select(F.col("a").alias("v"), F.least("a", "m").alias("m")))
-        while True:
+        while not first:
             ahead = smallest.select(F.col("v").alias("_v"), F.col("m").alias("_m"))
-            smallest = cut(smallest.join(ahead, F.col("m") == F.col("_v"))
-                           .select("v", F.col("_m").alias("m"), (F.col("_m") < F.col("m")).alias("moved")))
-            done = smallest.where("moved").isEmpty()
-            smallest = smallest.drop("moved")
-            if done:
+            jumped = cut(smallest.join(ahead, F.col("m") == F.col("_v"))
+                         .select("v", F.col("_m").alias("m"), (F.col("_m") < F.col("m")).alias("moved")))
+            smallest = jumped.drop("moved")
+            if jumped.where("moved").isEmpty():
                 break
+        first = False
         if member is None:
             member = smallest.select(F.col("v").alias("node"), F.col("m").alias("component"))
         else:

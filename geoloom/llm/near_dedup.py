@@ -130,7 +130,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Copies: one node for each distinct shingle set.
     sets = full.groupBy("set_a", "set_b").agg(F.min("id").alias("node"), F.count("*").alias("n"))
     nodes = full.join(sets.where("n > 1").withColumnRenamed("node", "first"), ["set_a", "set_b"], "left")
-    copies = nodes.where("first <> id").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    copies = nodes.where("first <> id").select("id", "first")
 
     # Keys under which at least two nodes meet, with the smallest node there.
     keyed = nodes.where("first is null or first = id").select(F.explode("keys").alias("key"), F.col("id").alias("node"))
@@ -165,9 +165,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         tested = tested.union(pairs)
         links = cut(links.union(confirm_links(pairs, texts, shingle_words, percent)))
 
-    whole = connected_components(links.union(copies))
-    return (sketch.select("id", "n_shingles").join(whole, F.col("id") == F.col("node"), "left")
-            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    # ``groups`` now covers every link; a copy belongs where the first of its copies does.
+    member = groups.select("node", "component")
+    return (sketch.select("id", "n_shingles").join(copies, "id", "left")
+            .join(member, F.coalesce("first", "id") == F.col("node"), "left")
+            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "first", "id").alias("component_id"))
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
 
 
