@@ -35,7 +35,7 @@ from geoloom.session import cut, ship_package
 
 CHUNKS, WIDTH = 12, 5
 _SEEDS = np.random.default_rng(80).integers(0, 2**63, (2, CHUNKS * WIDTH), dtype=np.uint64)
-_BATCH_BYTES = 1 << 22
+_BATCH_BYTES = 1 << 20
 
 
 def signature_keys(sets: list[np.ndarray]) -> np.ndarray:

@@ -28,7 +28,7 @@ from geoloom.session import cut, ship_package
 # Labelled rows to learn from at most; the share of them that calibrates; cosines; kernel width; ridge penalty.
 TRAINING_ROWS, CALIBRATION, COSINES, WIDTH, RIDGE = 20_000, 0.3, 384, 4.0, 1.0
 ACCEPT = 0.7
-_CHUNK = 1 << 21
+_CHUNK = 1 << 20
 
 
 class Model(NamedTuple):
