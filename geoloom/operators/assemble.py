@@ -56,42 +56,54 @@ def _contains(outer: np.ndarray, inner: np.ndarray, tie: bool) -> bool:
 
 
 def stitch(lines: list[np.ndarray]) -> list[np.ndarray]:
-    """Closed rings from lines joined at equal end points."""
-    rings: list[np.ndarray] = []
-    open_lines: list[np.ndarray] = []
-    for ln in lines:
-        if len(ln) < 2:
-            continue
-        if tuple(ln[0]) == tuple(ln[-1]):
-            if len(ln) >= 4:
-                rings.append(ln)
-        else:
-            open_lines.append(ln)
+    """Closed rings from lines joined at equal end points; the order of the lines doesn't matter.
+
+    A walk along the lines cuts off a ring as soon as it returns to a point it
+    has passed, so rings that touch stay apart.  Where it can't go on, it steps
+    back over its last line, so side lines and open ends are left out.
+    """
+    lines = [ln for ln in lines if len(ln) >= 2]
+    rings = [ln for ln in lines if len(ln) >= 4 and tuple(ln[0]) == tuple(ln[-1])]
+    pieces = [ln if tuple(ln[0]) < tuple(ln[-1]) else ln[::-1] for ln in lines if tuple(ln[0]) != tuple(ln[-1])]
+    pieces.sort(key=lambda ln: ln.tolist())
     ends: dict[tuple, list[int]] = {}
-    for i, ln in enumerate(open_lines):
-        ends.setdefault(tuple(ln[0]), []).append(i)
-        ends.setdefault(tuple(ln[-1]), []).append(i)
-    used = [False] * len(open_lines)
-    for i, ln in enumerate(open_lines):
-        if used[i]:
-            continue
-        used[i] = True
-        parts = [ln]
-        start, end = tuple(ln[0]), tuple(ln[-1])
-        while end != start:
-            nxt = next((j for j in ends.get(end, ()) if not used[j]), None)
-            if nxt is None:
-                break
-            used[nxt] = True
-            seg = open_lines[nxt]
-            if tuple(seg[0]) != end:
-                seg = seg[::-1]
-            parts.append(seg[1:])
-            end = tuple(seg[-1])
-        if end == start:
-            ring = np.concatenate(parts)
+    for i in reversed(range(len(pieces))):
+        for end in (pieces[i][0], pieces[i][-1]):
+            ends.setdefault(tuple(end), []).append(i)
+    used = [False] * len(pieces)
+
+    def next_piece(point: tuple) -> int | None:
+        waiting = ends[point]
+        while waiting and used[waiting[-1]]:
+            waiting.pop()
+        return waiting.pop() if waiting else None
+
+    for first in range(len(pieces)):
+        points, trail = [tuple(pieces[first][0])], []
+        passed = {points[0]: 0}
+        while True:
+            i = next_piece(points[-1])
+            if i is None:
+                if not trail:
+                    break
+                trail.pop()
+                del passed[points.pop()]
+                continue
+            used[i] = True
+            line = pieces[i] if tuple(pieces[i][0]) == points[-1] else pieces[i][::-1]
+            trail.append(line)
+            end = tuple(line[-1])
+            if end not in passed:
+                passed[end] = len(points)
+                points.append(end)
+                continue
+            back = passed[end]
+            ring = np.concatenate([trail[back], *(ln[1:] for ln in trail[back + 1:])])
             if len(ring) >= 4:
                 rings.append(ring)
+            for point in points[back + 1:]:
+                del passed[point]
+            del points[back + 1:], trail[back:]
     return rings
 
 

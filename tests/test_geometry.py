@@ -1,13 +1,15 @@
 """Geometry expressions and the area-cover join on hand-made shapes."""
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoloom.functions import geometry as G
-from geoloom.operators.assemble import assemble_rings
+from geoloom.operators.assemble import assemble_rings, stitch
 from geoloom.operators.spatial_join import covering, parent_frame, point_child
 
 PT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
@@ -180,3 +182,20 @@ def test_cover_join_stars_with_holes_equals_brute_force(spark):
         assert len(got) == len(set(got))
         assert set(got) == brute
     assert len(brute) > 300
+
+
+@pytest.mark.parametrize("lines, areas", [
+    # A square in two pieces with a side line at one of its joints.
+    ([[(0, 0), (2, 0), (2, 2)], [(2, 2), (0, 2), (0, 0)], [(2, 2), (5, 5)]], [4]),
+    # Two squares that touch at a point.
+    ([[(0, 0), (2, 0), (2, 2)], [(2, 2), (0, 2), (0, 0)], [(2, 2), (5, 2), (5, 5)], [(5, 5), (2, 5), (2, 2)]], [4, 9]),
+    # Two squares joined by a line.
+    ([[(0, 0), (2, 0), (2, 2)], [(2, 2), (0, 2), (0, 0)], [(2, 2), (4, 4)],
+      [(4, 4), (5, 4), (5, 5)], [(5, 5), (4, 5), (4, 4)]], [1, 4]),
+    ([[(0, 0), (2, 0)], [(2, 0), (2, 2)]], []),
+])
+def test_rings_dont_depend_on_line_order(lines, areas):
+    for order in itertools.permutations(lines):
+        for flip in (1, -1):
+            rings = stitch([np.array(ln[::flip], float) for ln in order])
+            assert sorted(abs(np.sum(r[:-1, 0] * r[1:, 1] - r[1:, 0] * r[:-1, 1])) / 2 for r in rings) == areas
