@@ -279,13 +279,15 @@ def poi_address(poi: Poi, gazetteer) -> DataFrame:
     chains = named.select("row_key", "region_id", "city_id")
     admin = cover(up, F.col("addr_type_id").isin(10, 20, 25)).join(
         chains.withColumnRenamed("row_key", "pa_key"), "pa_key", "left")
-    best = admin.groupBy("osm_key", "pa_level").agg(
-        F.min_by(F.struct("pa_key", "region_id", "city_id"), F.struct("pa_area", "pa_key")).alias("b"))
-    region = best.filter(F.col("pa_level") == 10).select("osm_key", F.col("b.pa_key").alias("poi_region"))
-    city = best.filter(F.col("pa_level") == 20).join(region, "osm_key").filter(
-        F.col("b.region_id") == F.col("poi_region")).select("osm_key", F.col("b.pa_key").alias("poi_city"))
-    village = best.filter(F.col("pa_level") == 25).join(region, "osm_key").filter(
-        F.col("b.region_id") == F.col("poi_region")).select("osm_key", F.col("b.pa_key").alias("key"))
+    smallest = F.min_by("pa_key", F.struct("pa_area", "pa_key"))
+    region = admin.filter(F.col("pa_level") == 10).groupBy("osm_key").agg(smallest.alias("poi_region"))
+
+    def settlement(level: int, name: str) -> DataFrame:
+        """The smallest covering settlement of those that lie in the POI's region."""
+        own = admin.filter(F.col("pa_level") == level).join(region, "osm_key").filter(F.col("region_id") == F.col("poi_region"))
+        return own.groupBy("osm_key").agg(smallest.alias(name))
+
+    city, village = settlement(20, "poi_city"), settlement(25, "key")
 
     houses = gazetteer.ad.houses.filter(F.size("rings") > 0).select(
         F.col("house_key").alias("row_key"), F.lit(35).alias("addr_type_id"), "rings",
