@@ -221,6 +221,18 @@ def segments_touch(ax, ay, bx, by, cx, cy, dx, dy) -> Column:
             | _on_segment(cx, cy, dx, dy, ax, ay) | _on_segment(cx, cy, dx, dy, bx, by))
 
 
+def _reaches_box(rings, box: tuple) -> Column:
+    """Some ring edge may touch the box (xmin, ymin, xmax, ymax)."""
+    xmin, ymin, xmax, ymax = (_c(v) for v in box)
+
+    def touches_box(r):
+        return F.exists(_edges(r), lambda j: (
+            (F.greatest(r[j]["x"], r[j + 1]["x"]) >= xmin) & (F.least(r[j]["x"], r[j + 1]["x"]) <= xmax)
+            & (F.greatest(r[j]["y"], r[j + 1]["y"]) >= ymin) & (F.least(r[j]["y"], r[j + 1]["y"]) <= ymax)))
+
+    return F.exists(rings, touches_box)
+
+
 def covers_line(rings, line, box: tuple | None = None) -> Column:
     """Area covers a line (or the points of another area).
 
@@ -238,16 +250,32 @@ def covers_line(rings, line, box: tuple | None = None) -> Column:
     if box is None:
         b = bbox(ln)
         box = (b["xmin"], b["ymin"], b["xmax"], b["ymax"])
+    near = _reaches_box(rs, box)
+    first = covers_point(rs, ln[0]["x"], ln[0]["y"])
+    return F.coalesce(F.when(near, covers_line_full(rs, ln)).otherwise(first), F.lit(False))
+
+
+def covers_shape(rings, lines, is_area, box: tuple) -> Column:
+    """Area covers a shape of one or more lines; each line is tested on its own.
+
+    With ``is_area`` the lines are the rings of an area.  Such a shape isn't
+    covered when a corner of the covering area's rings lies inside it, since
+    it then reaches over a hole or a gap.  ``box`` is the box of all lines;
+    as in ``covers_line``, one vertex decides when no ring edge touches it.
+    """
+    rs, ls = _c(rings), _c(lines)
     xmin, ymin, xmax, ymax = (_c(v) for v in box)
 
-    def touches_box(r):
-        return F.exists(_edges(r), lambda j: (
-            (F.greatest(r[j]["x"], r[j + 1]["x"]) >= xmin) & (F.least(r[j]["x"], r[j + 1]["x"]) <= xmax)
-            & (F.greatest(r[j]["y"], r[j + 1]["y"]) >= ymin) & (F.least(r[j]["y"], r[j + 1]["y"]) <= ymax)))
+    def inside_shape(p):
+        in_box = (p["x"] > xmin) & (p["x"] < xmax) & (p["y"] > ymin) & (p["y"] < ymax)
+        on_edge = F.exists(ls, lambda r: F.exists(_edges(r), lambda i: _on_segment(
+            r[i]["x"], r[i]["y"], r[i + 1]["x"], r[i + 1]["y"], p["x"], p["y"])))
+        return in_box & covers_point(ls, p["x"], p["y"]) & ~on_edge
 
-    near = F.exists(rs, touches_box)
-    first = covers_point(rs, ln[0]["x"], ln[0]["y"])
-    return F.coalesce(F.when(near, covers_line_full(rs, ln)).otherwise(first), F.lit(False))
+    reaches_over = _c(is_area) & F.exists(rs, lambda r: F.exists(r, inside_shape))
+    full = F.forall(ls, lambda ln: covers_line_full(rs, ln)) & ~reaches_over
+    first = covers_point(rs, ls[0][0]["x"], ls[0][0]["y"])
+    return F.coalesce(F.when(_reaches_box(rs, box), full).otherwise(first), F.lit(False))
 
 
 def covers_line_full(rings, line) -> Column:

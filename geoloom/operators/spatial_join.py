@@ -32,7 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geometry import covers_line, covers_point_edges, edges_near, ring_edges
+from ..functions.geometry import covers_point_edges, covers_shape, edges_near, ring_edges
 
 # Grid levels: cell side is 2**level degrees, clamped to this range.
 MIN_LEVEL = -24
@@ -62,8 +62,8 @@ def covering(child: DataFrame, parent: DataFrame, *, kind: str = "point",
     """Pairs (child row, parent row) where the parent's area covers the child.
 
     child columns: ``c_xmin, c_ymin, c_xmax, c_ymax`` and, for
-    ``kind='point'``, ``px, py``; for ``kind='line'`` a line ``c_pts`` (all
-    points of the child; an area child passes the points of its rings).
+    ``kind='point'``, ``px, py``; for ``kind='line'`` the child's lines
+    ``c_lines`` and ``c_area`` (are they the rings of an area?).
     parent columns: ``pa_key`` (unique), ``pa_rings`` and
     ``pa_xmin, pa_ymin, pa_xmax, pa_ymax``.  Other columns of both sides are
     kept; their names must differ.  ``on`` adds equality keys
@@ -116,8 +116,8 @@ def covering(child: DataFrame, parent: DataFrame, *, kind: str = "point",
     if small:
         geo = parent.select(F.col("pa_key").alias("_gk"), F.col("pa_rings"))
         pairs = pairs.join(F.broadcast(geo), F.col("pa_key") == F.col("_gk")).drop("_gk")
-    exact = covers_line(F.col("pa_rings"), F.col("c_pts"),
-                        (F.col("c_xmin"), F.col("c_ymin"), F.col("c_xmax"), F.col("c_ymax")))
+    exact = covers_shape(F.col("pa_rings"), F.col("c_lines"), F.col("c_area"),
+                         (F.col("c_xmin"), F.col("c_ymin"), F.col("c_xmax"), F.col("c_ymax")))
     return pairs.filter(exact).drop("_lvl", "_cx", "_cy")
 
 
@@ -136,11 +136,12 @@ def point_child(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
                      F.col(y).alias("c_ymin"), F.col(x).alias("c_xmax"), F.col(y).alias("c_ymax"))
 
 
-def line_child(df: DataFrame, pts: str) -> DataFrame:
-    """Add the child columns of a line or area given as an array of points."""
-    xs = F.transform(F.col(pts), lambda p: p["x"])
-    ys = F.transform(F.col(pts), lambda p: p["y"])
-    return df.select("*", F.col(pts).alias("c_pts"), F.array_min(xs).alias("c_xmin"), F.array_min(ys).alias("c_ymin"),
+def line_child(df: DataFrame, lines: str, is_area: str) -> DataFrame:
+    """Add the child columns of a shape given as an array of lines (the rings of an area)."""
+    xs = F.transform(F.flatten(lines), lambda p: p["x"])
+    ys = F.transform(F.flatten(lines), lambda p: p["y"])
+    return df.select("*", F.col(lines).alias("c_lines"), F.col(is_area).alias("c_area"),
+                     F.array_min(xs).alias("c_xmin"), F.array_min(ys).alias("c_ymin"),
                      F.array_max(xs).alias("c_xmax"), F.array_max(ys).alias("c_ymax"))
 
 

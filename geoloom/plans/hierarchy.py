@@ -112,11 +112,16 @@ class Hierarchy:
             *[F.max(F.when(F.col("pa_level") == lvl, F.col("pk"))).alias(f"p{lvl}") for lvl in levels])
 
     def _cover_pairs(self, children: DataFrame, parents: DataFrame, key: str,
-                     point_filter: Column, pts: Column) -> DataFrame:
-        """Cover pairs for children given as points (x, y) or point arrays."""
+                     point_filter: Column, line: Column | None = None) -> DataFrame:
+        """Cover pairs for children given as points (x, y), areas (``rings``) or else as a ``line``."""
         pt = point_child(children.filter(point_filter).select(key, "x", "y", "_lvl_child"))
-        ln = line_child(children.filter(~point_filter & pts.isNotNull()).select(
-            key, pts.alias("_pts"), "_lvl_child"), "_pts").drop("_pts")
+        is_area = F.coalesce(F.size("rings") > 0, F.lit(False))
+        lines = F.when(is_area, F.col("rings"))
+        if line is not None:
+            lines = lines.when(line.isNotNull(), F.array(line))
+        ln = line_child(children.filter(~point_filter).select(
+            key, lines.alias("_lines"), is_area.alias("_area"), "_lvl_child").filter(F.col("_lines").isNotNull()),
+            "_lines", "_area").drop("_lines", "_area")
         p1 = covering(pt, parents, kind="point").select(key, "_lvl_child", "pa_key", "pa_level", "pa_area")
         p2 = covering(ln, parents, kind="line").select(key, "_lvl_child", "pa_key", "pa_level", "pa_area")
         return p1.unionByName(p2)
@@ -129,7 +134,7 @@ class Hierarchy:
         kids = rows.filter((F.col("addr_type_id") >= 10) & F.col("valid")
                            & (F.col("member_role").isNull() | (F.col("member_role") == "outer")))
         kids = kids.withColumn("_lvl_child", F.col("addr_type_id"))
-        pairs = self._cover_pairs(kids, parents, "row_key", F.col("rings").isNull(), F.flatten("rings"))
+        pairs = self._cover_pairs(kids, parents, "row_key", F.col("rings").isNull())
         pairs = pairs.filter(F.col("pa_level") < F.col("_lvl_child"))
         win = cut(self._winners(pairs, "row_key", [5, 10, 15, 20]))
 
@@ -165,10 +170,10 @@ class Hierarchy:
                 *[F.col(LEVEL_COL[h]).alias(f"p{pl}_{LEVEL_COL[h]}") for h in UPPER if h < pl])
         return parents, pc
 
-    def _settlement_chain(self, children: DataFrame, key: str, point_filter: Column, pts: Column) -> DataFrame:
+    def _settlement_chain(self, children: DataFrame, key: str, point_filter: Column, line: Column) -> DataFrame:
         parents, pc = self.settlement_parents()
         kids = children.withColumn("_lvl_child", F.lit(99))
-        pairs = self._cover_pairs(kids, parents, key, point_filter, pts)
+        pairs = self._cover_pairs(kids, parents, key, point_filter, line)
         win = self._winners(pairs, key, [25, 20])
         out = children.select(key).join(win, key, "left")
         out = out.join(pc[25], "p25", "left").join(pc[20], "p20", "left")
@@ -178,13 +183,14 @@ class Hierarchy:
     @cached_property
     def house_chains(self) -> DataFrame:
         h = self.ad.houses
-        return self._settlement_chain(h.select("house_key", "x", "y", "pts"), "house_key",
+        return self._settlement_chain(h.select("house_key", "x", "y", "pts", "rings"), "house_key",
                                       F.col("x").isNotNull(), F.col("pts"))
 
     @cached_property
     def segment_chains(self) -> DataFrame:
         seg = self.ad.street_segments.select("osm_key", F.lit(None).cast("double").alias("x"),
-                                             F.lit(None).cast("double").alias("y"), "points")
+                                             F.lit(None).cast("double").alias("y"), "points",
+                                             F.lit(None).cast(_NO_RINGS).alias("rings"))
         return self._settlement_chain(seg, "osm_key", F.lit(False), F.col("points"))
 
     # -- skewed point-in-area jobs -----------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from geoloom.functions import geometry as G
 from geoloom.operators.assemble import assemble_rings, stitch
-from geoloom.operators.spatial_join import covering, parent_frame, point_child
+from geoloom.operators.spatial_join import covering, line_child, parent_frame, point_child
 
 PT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 RINGS = T.ArrayType(T.ArrayType(PT))
@@ -199,3 +199,20 @@ def test_rings_dont_depend_on_line_order(lines, areas):
         for flip in (1, -1):
             rings = stitch([np.array(ln[::flip], float) for ln in order])
             assert sorted(abs(np.sum(r[:-1, 0] * r[1:, 1] - r[1:, 0] * r[:-1, 1])) / 2 for r in rings) == areas
+
+
+def test_areas_are_covered_ring_by_ring(spark):
+    u_shape = ring((0, 0), (6, 0), (6, 6), (4, 6), (4, 2), (2, 2), (2, 6), (0, 6))
+    parents = spark.createDataFrame([("u", [u_shape]), ("holed", [SQUARE, HOLE])],
+                                    T.StructType([T.StructField("key", T.StringType()), T.StructField("rings", RINGS)]))
+    box = lambda a, b, c, d: ring((a, b), (c, b), (c, d), (a, d))
+    children = [("both_arms", [box(0.5, 5, 1, 5.5), box(5, 5, 5.5, 5.5)], True),
+                ("over_hole", [box(0.5, 0.5, 3.5, 3.5)], True),
+                ("same_hole", [SQUARE, HOLE], True),
+                ("line_around_hole", [box(0.5, 0.5, 3.5, 3.5)], False)]
+    kids = spark.createDataFrame(children, T.StructType([
+        T.StructField("name", T.StringType()), T.StructField("lines", RINGS), T.StructField("area", T.BooleanType())]))
+    pairs = covering(line_child(kids, "lines", "area"), parent_frame(parents, F.col("key"), F.col("rings")).drop("rings", "key"),
+                     kind="line")
+    got = {(r["pa_key"], r["name"]) for r in pairs.select("pa_key", "name").collect()}
+    assert got == {("u", "both_arms"), ("holed", "same_hole"), ("holed", "line_around_hole")}
