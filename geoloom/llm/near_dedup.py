@@ -13,9 +13,12 @@ sets reaches a threshold; a component is what links connect.
 * Documents with equal shingle sets are one node from the start, so copies are
   never compared with each other.
 * Under each key every node first meets the smallest one, then one picked by
-  hash.  Whole texts confirm each pair.  After that only nodes under one key
-  whose components still differ are compared, until none is left untested.  So no group is expanded
-  into all its pairs, yet no link that joins two components is lost.
+  hash.  Whole texts confirm each pair.
+* Nodes that still share a key with another component are either unlinked or
+  joined by a link not seen yet.  They are compared in blocks of bounded size:
+  a task counts the shingles that two blocks share and returns only links that
+  join components.  So no group is expanded into pairs of rows, yet no link
+  that matters is lost.
 """
 
 from __future__ import annotations
@@ -36,6 +39,9 @@ from geoloom.session import cut, ship_package
 CHUNKS, WIDTH = 12, 5
 _SEEDS = np.random.default_rng(80).integers(0, 2**63, (2, CHUNKS * WIDTH), dtype=np.uint64)
 _BATCH_BYTES = 1 << 20
+# Nodes and bytes of text in one block, on average, and distinct shingles counted at a time.
+BLOCK_ROWS, BLOCK_BYTES = 512, 4 << 20
+_COLUMNS = 4096
 
 
 def signature_keys(sets: list[np.ndarray]) -> np.ndarray:
@@ -111,6 +117,91 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> D
     return both.mapInArrow(_similar(k, percent), f"a {kind}, b {kind}")
 
 
+def _holds(sets: list[np.ndarray], shingles: np.ndarray) -> np.ndarray:
+    """A 0/1 matrix: which set holds which of the sorted shingles?"""
+    out = np.zeros((len(sets), len(shingles)), np.float32)
+    for row, s in zip(out, sets, strict=True):
+        s = s[np.searchsorted(s, shingles[0]):np.searchsorted(s, shingles[-1], side="right")]
+        at = np.searchsorted(shingles, s)
+        row[at[shingles[at] == s]] = 1
+    return out
+
+
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each left set shares with each right one."""
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    out = np.zeros((len(left), len(right)), np.int64)
+    for at in range(0, len(both), _COLUMNS):
+        part = both[at:at + _COLUMNS]
+        out += (_holds(left, part) @ _holds(right, part).T).astype(np.int64)
+    return out
+
+
+def _joined(k: int, percent: int):
+    """Two blocks of nodes to the pairs of components that links between the blocks join."""
+    def run(group: pa.Table) -> pa.Table:
+        block, low, high, component = (group[c].to_numpy() for c in ("block", "low", "high", "component"))
+        data, off = tb.utf8(group["text"].combine_chunks())
+        sets = []
+        for a, z in tb.runs(off, _BATCH_BYTES):
+            sets += tb.shingle_sets(data[off[a]:off[z]], off[a:z + 1] - off[a], k)
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        found = []
+        if len(left) and len(right):
+            shared = shared_counts([sets[i] for i in left], [sets[i] for i in right])
+            sizes = np.array([len(s) for s in sets])
+            total = sizes[left][:, None] + sizes[right][None, :] - shared
+            x, y = np.nonzero((shared > 0) & (100 * shared >= percent * total) & (component[left][:, None] != component[right]))
+            top = {}
+
+            def root(c: int) -> int:
+                while c in top:
+                    c = top[c]
+                return c
+
+            for a, b in zip(component[left[x]].tolist(), component[right[y]].tolist(), strict=True):
+                a, b = sorted((root(a), root(b)))
+                if a < b:
+                    top[b] = a
+                    found.append((b, a))
+        return pa.table({"a": pa.array([f[0] for f in found], pa.int64()), "b": pa.array([f[1] for f in found], pa.int64())})
+    return run
+
+
+def apart(index: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of the index (key, node) under keys whose nodes lie in several components.
+
+    ``first`` is the smallest node under the key, ``other`` one picked by hash.
+    """
+    label = index.select("key", "node").join(groups, "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component"))
+    keys = (label.groupBy("key")
+            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("first"),
+                 F.min_by(F.struct("node", "component"), F.xxhash64("key", "node")).alias("other"))
+            .where("low < high"))
+    return label.join(keys.select("key", "first", "other"), "key")
+
+
+def join_components(rows: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """(a, b): components that a link joins, from the rows of ``apart``.
+
+    Nodes that keys connect form a family.  A family is dealt into blocks, and
+    each two blocks meet in one task.
+    """
+    families = connected_components(rows.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    nodes = (families.select("node", F.col("component").alias("family"))
+             .join(rows.select("node", "component").distinct(), "node"))
+    wanted = prune(texts, "id", nodes.select("node")).withColumnRenamed("id", "node")
+    nodes = cut(nodes.join(wanted, "node"))
+    blocks = nodes.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES)).cast("int").alias("blocks"))
+    dealt = (nodes.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("family", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
+                     "block", "component", "text"))
+    return dealt.groupBy("family", "low", "high").applyInArrow(_joined(k, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id, kept) of every document.
@@ -138,38 +229,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     index = cut(prune(keyed, "key", meeting.select("key")).join(meeting, "key"))
 
     pairs = cut(index.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
-    tested, links = pairs, cut(confirm_links(pairs, texts, shingle_words, percent))
-    spread = True
-    while True:
-        groups = connected_components(links)
-        label = index.select("key", "node").join(groups, "node", "left").select(
-            "key", "node", F.coalesce("component", "node").alias("component"))
-        # Only keys whose nodes lie in several components can still add a link that matters.
-        split = (label.groupBy("key")
-                 .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                      F.min_by(F.struct("node", "component"), F.xxhash64("key", "node")).alias("other"))
-                 .where("low < high"))
-        still = label.join(split.select("key", "other"), "key")
-        if spread:
-            # Another node per key: most of a large group joins up through one of its many keys.
-            pairs = still.where("component <> other.component").select(
-                F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b"))
-        else:
-            x, y = still.alias("x"), still.alias("y")
-            pairs = (x.join(y, F.expr("x.key = y.key and x.component <> y.component and x.node > y.node"))
-                     .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
-        pairs = cut(pairs.distinct().join(tested, ["a", "b"], "left_anti"))
-        if not spread and pairs.isEmpty():
-            break
-        spread = False
-        tested = tested.union(pairs)
-        links = cut(links.union(confirm_links(pairs, texts, shingle_words, percent)))
-
-    # ``groups`` now covers every link; a copy belongs where the first of its copies does.
-    member = groups.select("node", "component")
+    links = cut(confirm_links(pairs, texts, shingle_words, percent))
+    # Another node per key: most of a large group joins up through one of its many keys.
+    more = apart(index, connected_components(links)).where("component <> other.component").select(
+        F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b"))
+    more = cut(more.distinct().join(pairs, ["a", "b"], "left_anti"))
+    links = cut(links.union(confirm_links(more, texts, shingle_words, percent)))
+    groups = connected_components(links)
+    merged = connected_components(join_components(cut(apart(index, groups)), texts, shingle_words, percent))
+
+    # A copy belongs where the first of its copies does.
+    member = groups.select("node", F.col("component").alias("near"))
+    last = merged.select(F.col("node").alias("old"), F.col("component").alias("new"))
     return (sketch.select("id", "n_shingles").join(copies, "id", "left")
             .join(member, F.coalesce("first", "id") == F.col("node"), "left")
-            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "first", "id").alias("component_id"))
+            .withColumn("near", F.coalesce("near", "first", "id")).join(last, F.col("near") == F.col("old"), "left")
+            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("new", "near").alias("component_id"))
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
 
 

@@ -59,22 +59,47 @@ def test_exact_copies(docs, none):
     assert exact_dedup.drop_copies(none).count() == 0
 
 
-def test_near_duplicates(docs, none):
+def near_groups(texts):
+    """Of each text the size of its shingle set and the first text that links reach, by comparing all pairs."""
     def shingles(t):
         w = [x for x in SPACE.split((t or "").translate({c: c + 32 for c in range(65, 91)})) if x]
         return {tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
 
-    sets, label = [shingles(t) for t in TEXTS], list(range(len(TEXTS)))
-    for _ in TEXTS:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a & b and 100 * len(a & b) >= 80 * len(a | b):
-                    label[i] = label[j] = min(label[i], label[j])
-    for i, r in enumerate(rows_of(near_dedup.near_duplicates(docs, shingle_words=4))):
-        assert (r["n_shingles"], r["component_id"], r["kept"]) == (len(sets[i]), label[i] * 3, label[i] == i)
+    sets, label = [shingles(t) for t in texts], list(range(len(texts)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a & b and 100 * len(a & b) >= 80 * len(a | b)]
+    for _ in texts:
+        for i, j in links:
+            label[i] = label[j] = min(label[i], label[j])
+    return list(zip(map(len, sets), label, strict=True))
+
+
+def test_near_duplicates(docs, none):
+    for i, (r, (n, first)) in enumerate(zip(rows_of(near_dedup.near_duplicates(docs, shingle_words=4)), near_groups(TEXTS), strict=True)):
+        assert (r["n_shingles"], r["component_id"], r["kept"]) == (n, first * 3, first == i)
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_in_blocks(spark, monkeypatch):
+    """A family of texts, some linked and many just below the threshold, that takes several blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 16)
+    draw, base = random.Random(12), BASE.split()
+    texts = []
+    for _ in range(90):
+        cut, at = draw.randint(5, 70), draw.randint(0, 229)
+        texts.append(" ".join(base[:at] + base[at + cut:]))
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=4)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()}
+    assert [got[i] for i in range(len(texts))] == near_groups(texts)
+
+
+def test_blocks_find_links_between_components(spark):
+    """Without any link known beforehand, comparing blocks alone joins the same groups."""
+    texts = [BASE, BASE.replace(" ", " x ", 3), OTHER, BASE + " y", OTHER + " z", prose(6, 200)]
+    rows = spark.createDataFrame([(1, i, i, 0) for i in range(len(texts))], "key long, node long, component long, first long")
+    pairs = near_dedup.join_components(rows, spark.createDataFrame(list(enumerate(texts)), "id long, text string"), 4, 80)
+    assert sorted(map(tuple, connected_components(pairs).collect())) == [(0, 0), (1, 0), (2, 2), (3, 0), (4, 2)]
+
+
 def test_components(spark):
     edges = [(i + 1, i) for i in range(2, 40)] + [(90, 50), (70, 90), (5, 5)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
