@@ -1,11 +1,14 @@
 """Text search and small areas, with expected values written by hand."""
 
 import math
+import os
+import tempfile
 
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
-from geoloom.plans.search import build_index, search
+from geoloom.plans.search import build_index, search, text_search_query
+from geoloom.sources.tables import SCHEMAS
 
 COLUMNS = "doc_id string, index_name string, addr_type string, addr_type_id int, display_name string, name string, lat double, lon double"
 
@@ -29,6 +32,26 @@ def test_every_match_is_returned(spark):
     assert sorted(find(spark, names, ["улица мира"])[0]) == sorted(names)
 
 
+def test_a_match_holds_every_word(spark):
+    names = {"a": "город Камицы улица Мира", "b": "Кафе , Ромашка , город Камицы", "c": "Кафе , , город Носецы"}
+    got = find(spark, names, ["кафе камицы", "гостиница камицы", "камицы"])
+    assert {k: sorted(v) for k, v in got.items()} == {0: ["b"], 1: [], 2: ["a", "b"]}
+
+
+def test_search_finds_pois_and_addresses(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="geoloom-search-")
+    for name in os.listdir(sf0001):
+        if name != "search_requests.parquet":
+            os.symlink(os.path.join(sf0001, name), os.path.join(folder, name))
+    # Requests made up for the test.
+    requests = spark.createDataFrame([(1, "аптека", None, None), (2, "улица", None, None)], SCHEMAS["search_requests"])
+    requests.write.parquet(os.path.join(folder, "search_requests.parquet"))
+    found = text_search_query(spark, folder).select("request_id", "addr_type_id", "id").collect()
+    chemists = [r for r in found if r["request_id"] == 1]
+    assert chemists and all(r["addr_type_id"] == 70 and r["id"].endswith("|pharmacy") for r in chemists)
+    assert any(r["addr_type_id"] == 30 for r in found if r["request_id"] == 2)
+
+
 def test_small_area_keeps_its_digits(spark):
     x, y, d = 37.6, 55.7, 0.0002
     ring = [(x, y), (x + d, y), (x + d, y + d), (x, y + d), (x, y)]
