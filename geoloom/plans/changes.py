@@ -124,12 +124,12 @@ def apply_change_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The new nodes, ways, relations, way_nodes, relation_members and
     deleted_entries are written as a version of the state folder; a rerun
-    finds every day applied and reads that version back.
+    finds every change applied and reads that version back.
     """
     from .state import EntityState, state_path, state_summary
     t = load(spark, data_dir)
     state = EntityState(spark, data_dir, state_path(spark, data_dir)).apply(t.changes)
-    return state_summary(state, merge_changes(t.changes))
+    return state_summary(state, state.changes)
 
 
 def build_watermark(t) -> DataFrame:
