@@ -70,7 +70,8 @@ def read_change_files(spark: SparkSession, paths: str | list[str],
     members_t = SCHEMAS["changes"]["members"].dataType
     parts = []
     for op in OPS:
-        block = (spark.read.format("xml").option("rowTag", op).schema(BLOCK).load(paths)
+        block = (spark.read.format("xml").option("rowTag", op).option("ignoreSurroundingSpaces", "false")
+                 .schema(BLOCK).load(paths)
                  .select("*", F.col("_metadata.file_path").alias("_path")))
         src = [F.regexp_extract("_path", name_pattern, 1).alias("feed"),
                F.to_date(F.regexp_extract("_path", name_pattern, 2), "yyMMdd").alias("feed_day")]

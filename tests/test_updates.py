@@ -109,7 +109,7 @@ CHANGE_XML = """<?xml version="1.0" encoding="UTF-8"?>
 <osmChange version="0.6">
 <create>
 <node id="1" version="1" timestamp="2026-01-02T03:04:05.250000Z" uid="5" changeset="9" lat="55.5" lon="37.25">
-<tag k="name" v="A &amp; B"/><tag k="place" v="city"/></node>
+<tag k="name" v=" A &amp; B "/><tag k="place" v="city"/></node>
 <way id="2" version="3" timestamp="2026-01-02T03:04:05Z" uid="5" changeset="9"><nd ref="1"/><nd ref="3"/></way>
 </create>
 <modify><relation id="7" version="2" timestamp="2026-01-02T03:04:05Z" uid="5" changeset="9">
@@ -131,7 +131,7 @@ def test_read_change_files(spark):
     assert len(rows) == 10
     n1 = rows[("south-east", "create", "node", 1)]
     assert n1["feed_day"] == dt.date(2026, 1, 2) and n1["x"] == 37.25 and n1["y"] == 55.5
-    assert n1["tags"] == {"name": "A & B", "place": "city"}
+    assert n1["tags"] == {"name": " A & B ", "place": "city"}
     assert n1["tstamp"] == dt.datetime(2026, 1, 2, 3, 4, 5, 250000)
     assert rows[("north", "create", "way", 2)]["nd"] == [1, 3]
     rel = rows[("north", "modify", "relation", 7)]
