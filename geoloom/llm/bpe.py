@@ -45,14 +45,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, pa.DictionaryArray]]:
-    """Blocks of documents: a name made of their ids, the ids, pre-tokens per document, and all pre-tokens in order."""
+    """Blocks of documents: a name made of their ids and texts, the ids, pre-tokens per document, and all pre-tokens in order."""
     find = regex.compile(SPLIT).findall
 
     def pack(ids, counts, words):
         ids = pa.concat_arrays(ids)
-        name = hashlib.blake2b(np.ascontiguousarray(ids.to_numpy(zero_copy_only=False)).tobytes(), digest_size=12).hexdigest()
-        coded = pa.chunked_array(words).combine_chunks() if words else pa.array([], pa.large_string())
-        return name, ids, np.array(counts, np.int64), coded.dictionary_encode()
+        counts, coded = np.array(counts, np.int64), pa.chunked_array(words).combine_chunks().dictionary_encode()
+        name = hashlib.blake2b(np.ascontiguousarray(ids.to_numpy(zero_copy_only=False)).tobytes(), digest_size=12)
+        for part in (counts.tobytes(), coded.indices.to_numpy(zero_copy_only=False).tobytes(), "\n".join(coded.dictionary.to_pylist()).encode()):
+            name.update(part)
+        return name.hexdigest(), ids, counts, coded
 
     ids, counts, words, held = [], [], [], 0
     for batch in batches:
@@ -146,9 +148,12 @@ def gather(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarra
 
 def _reassemble(finish):
     def run(blocks: pa.Table, words: pa.Table) -> pa.Table:
-        """One block's documents with their ids, which ``finish`` turns into rows."""
-        parts = [(t, n, zstandard.decompress(x)) for t, n, x in
-                 sorted(zip(words["task"].to_pylist(), words["n"].to_pylist(), words["ids"].to_pylist(), strict=True))]
+        """One block's documents with their ids, which ``finish`` turns into rows.
+
+        Blocks of the same documents and texts come together and need one copy of their words.
+        """
+        own = dict(zip(words["task"].to_pylist(), zip(words["n"].to_pylist(), words["ids"].to_pylist(), strict=True), strict=True))
+        parts = [(t, n, zstandard.decompress(x)) for t, (n, x) in sorted(own.items())]
         size = np.concatenate([np.frombuffer(x, np.int32, n) for _, n, x in parts] or [np.zeros(0, np.int32)])
         ids = np.concatenate([np.frombuffer(x, np.int32, -1, 4 * n) for _, n, x in parts] or [np.zeros(0, np.int32)])
         start = np.cumsum(size) - size
