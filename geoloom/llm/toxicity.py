@@ -164,16 +164,18 @@ def _featurise(lexicons: list[Lexicon]):
 def classify_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, held_out, score, predicted): labels of held-out documents (fold 0 of 5) are never learned from.
 
-    Null and empty texts are scored like texts without words.  If the labelled
-    rows aren't of both kinds, every score is the share of toxic rows among them.
+    Null and empty texts are scored like texts without words.  A part of the
+    labelled rows is left out for calibration.  If it is empty, or the others
+    aren't of both kinds, every score is the share of toxic rows among all of them.
     """
     ship_package(docs.sparkSession)
     kind, held_out = dict(docs.dtypes)[id_col], remainder(id_col, 5) == 0
     sample = (training_sample(docs, labels, "toxic", ~held_out, TRAINING_ROWS, id_col, text_col)
               .withColumn("half", F.pmod(F.xxhash64("id", F.lit(5)), F.lit(2)).cast("int")).coalesce(12).persist())
-    shares = sample.agg(F.avg("y"), F.min("y"), F.max("y")).first()
+    late = F.pmod(F.xxhash64("id", F.lit(9)), F.lit(10)) < 3
+    shares = sample.agg(F.avg("y"), F.min(F.when(~late, F.col("y"))), F.max(F.when(~late, F.col("y"))), F.count_if(late)).first()
     result = [F.col("id").alias(id_col), (F.crc32(F.col("id").cast("string").cast("binary")) % 5 == 0).alias("held_out")]
-    if shares[1] == shares[2]:
+    if shares[1] == shares[2] or not shares[3]:
         return docs.select(F.col(id_col).alias("id")).select(
             *result, F.lit(float(shares[0] or 0)).alias("score"), F.lit(int((shares[0] or 0) >= 0.5)).alias("predicted"))
 
@@ -181,7 +183,7 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     shape = f"id {kind}, features array<double>, y int"
     rows = (sample.select("id", "text", 1 - F.col("half"), "y").mapInArrow(_featurise(lexicons), shape)
             .select("y", array_to_vector("features").alias("features"),
-                    (F.pmod(F.xxhash64("id", F.lit(9)), F.lit(10)) < 3).alias("late")).coalesce(4).persist())
+                    late.alias("late")).coalesce(4).persist())
     trees = GBTClassifier(labelCol="y", maxIter=20, maxDepth=3, stepSize=0.3, seed=1, cacheNodeIds=False).fit(rows.where("not late"))
     raw = vector_to_array("probability")[1]
     curve = IsotonicRegression(labelCol="y", featuresCol="raw", predictionCol="score").fit(
