@@ -12,8 +12,8 @@ sets reaches a threshold; a component is what links connect.
   0.8 a pair misses all keys with a chance of about 1 in 10 million.
 * Documents with equal shingle sets are one node from the start, so copies are
   never compared with each other.
-* Under each key every node first meets the smallest one, then one picked by
-  hash.  Whole texts confirm each pair.
+* Under each key every node first meets the smallest one.  Whole texts confirm
+  each pair.
 * Nodes that still share a key with another component are either unlinked or
   joined by a link not seen yet.  They are compared in blocks of bounded size:
   a task counts the shingles that two blocks share and returns only links that
@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from geoloom.llm import textbytes as tb
 from geoloom.llm.components import connected_components
@@ -108,10 +109,8 @@ def _similar(k: int, percent: int):
 
 def confirm_links(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """Of the pairs (a, b), those whose full shingle sets are similar enough; texts are (id, text)."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = prune(texts, "id", ids)
-    both = (pairs.join(wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(wanted.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b"))
     kind = dict(pairs.dtypes)["a"]
     return both.mapInArrow(_similar(k, percent), f"a {kind}, b {kind}")
@@ -169,17 +168,10 @@ def _joined(k: int, percent: int):
 
 
 def apart(index: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows of the index (key, node) under keys whose nodes lie in several components.
-
-    ``first`` is the smallest node under the key, ``other`` one picked by hash.
-    """
-    label = index.select("key", "node").join(groups, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
-    keys = (label.groupBy("key")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("first"),
-                 F.min_by(F.struct("node", "component"), F.xxhash64("key", "node")).alias("other"))
-            .where("low < high"))
-    return label.join(keys.select("key", "first", "other"), "key")
+    """Distinct (node, component, first) of keys in the index whose nodes lie in several components; ``first`` is the smallest node there."""
+    label = index.join(groups, "node", "left").select("key", "node", "pivot", F.coalesce("component", "node").alias("component"))
+    several = label.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return label.join(several, "key", "left_semi").select("node", "component", F.col("pivot").alias("first")).distinct()
 
 
 def join_components(rows: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
@@ -191,8 +183,7 @@ def join_components(rows: DataFrame, texts: DataFrame, k: int, percent: int) ->
     families = connected_components(rows.select(F.col("node").alias("a"), F.col("first").alias("b")))
     nodes = (families.select("node", F.col("component").alias("family"))
              .join(rows.select("node", "component").distinct(), "node"))
-    wanted = prune(texts, "id", nodes.select("node")).withColumnRenamed("id", "node")
-    nodes = cut(nodes.join(wanted, "node"))
+    nodes = cut(nodes.join(texts.withColumnRenamed("id", "node"), "node"))
     blocks = nodes.groupBy("family").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES)).cast("int").alias("blocks"))
     dealt = (nodes.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
@@ -225,18 +216,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Keys under which at least two nodes meet, with the smallest node there.
     keyed = nodes.where("first is null or first = id").select(F.explode("keys").alias("key"), F.col("id").alias("node"))
-    meeting = cut(keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    index = cut(prune(keyed, "key", meeting.select("key")).join(meeting, "key"))
-
-    pairs = cut(index.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
-    links = cut(confirm_links(pairs, texts, shingle_words, percent))
-    # Another node per key: most of a large group joins up through one of its many keys.
-    more = apart(index, connected_components(links)).where("component <> other.component").select(
-        F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b"))
-    more = cut(more.distinct().join(pairs, ["a", "b"], "left_anti"))
-    links = cut(links.union(confirm_links(more, texts, shingle_words, percent)))
-    groups = connected_components(links)
-    merged = connected_components(join_components(cut(apart(index, groups)), texts, shingle_words, percent))
+    under = Window.partitionBy("key").orderBy("node")
+    index = cut(keyed.select("key", "node", F.first("node").over(under).alias("pivot"), F.lead("node").over(under).alias("next"))
+                .where("pivot < node or next is not null").drop("next"))
+    meeting = index.select(F.col("node").alias("id")).distinct()
+    near = cut(prune(texts, "id", meeting).join(meeting, "id", "left_semi"))
+
+    pairs = index.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    groups = connected_components(confirm_links(pairs, near, shingle_words, percent))
+    merged = connected_components(join_components(cut(apart(index, groups)), near, shingle_words, percent))
 
     # A copy belongs where the first of its copies does.
     member = groups.select("node", F.col("component").alias("near"))
