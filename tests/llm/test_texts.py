@@ -159,6 +159,24 @@ def test_bpe(docs, none):
     assert bpe.encode(none, ranks).count() == 0
 
 
+def test_bpe_of_repeated_rows(spark):
+    """Blocks with the same ids and other texts, and with the same texts, don't mix."""
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS))
+    texts = ["ab ab cab", "cab ab", "ab ab cab"]
+    rows = spark.createDataFrame([(7, t) for t in texts], "doc_id long, text string").repartitionByRange(3, "text")
+    rows = rows.union(spark.createDataFrame([(7, "ab ab cab")], rows.schema))
+    got = [bytes(r["text"]).decode() for r in bpe.decode(bpe.encode(rows, ranks), ranks).collect()]
+    assert sorted(got) == sorted([*texts, "ab ab cab"])
+
+
+@pytest.mark.parametrize("n", [1, 3, 6])
+def test_toxicity_with_few_labels(spark, docs, n):
+    ids = [i for i in range(0, 3 * len(TEXTS), 3) if zlib.crc32(str(i).encode()) % 5][:n]
+    labels = spark.createDataFrame([(i, k % 2) for k, i in enumerate(ids)], "doc_id long, toxic int")
+    got = toxicity.classify_toxicity(docs, labels).collect()
+    assert len(got) == len(TEXTS) and all(0 <= r["score"] <= 1 for r in got)
+
+
 def test_token_counts(docs, none):
     pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))
     known, longest = set(pieces), max(map(len, pieces))
