@@ -60,6 +60,8 @@ class WordIds:
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = _tokenizer(vocabulary)
         (self.mark,) = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        # Most vocabularies take a word of plain letters as one piece, which needs no splitting.
+        self.direct = all(self._piece(w) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in ("a", "its", "zebra", "qwrtzp"))
         self.forget()
 
     def forget(self) -> None:
@@ -67,13 +69,19 @@ class WordIds:
         self.ids, self.used = np.zeros(1 << 16, np.int64), 0
         self.start, self.size = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
 
+    def _piece(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word)]
+
     def _learn(self, words: list[str]) -> None:
-        """Encode new words together, with a mark of one known id between them."""
-        plain = [w for w in words if _MARK not in w]
-        words = plain + [w for w in words if _MARK in w]
+        """Encode new words: those of plain letters one by one, others together with a mark of one known id between them."""
+        letters, plain, marked = [], [], []
+        for w in words:
+            bare = w.lstrip(" ")
+            (marked if _MARK in w else letters if self.direct and bare.isascii() and bare.isalpha() else plain).append(w)
+        words = plain + marked + letters
         flat = np.array(self.tokenizer.encode(f" {_MARK} ".join([*plain, ""]), add_special_tokens=False).ids, np.int64)
         ends = np.flatnonzero(flat == self.mark)
-        odd = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in words[len(plain):]]
+        odd = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in marked] + [self._piece(w.lstrip(" ")) for w in letters]
         size = np.concatenate((np.diff(ends, prepend=-1) - 1, np.fromiter(map(len, odd), np.int64, len(odd))))
         flat = np.concatenate((flat[flat != self.mark], np.array([i for ids in odd for i in ids], np.int64)))
         first = len(self.number)
