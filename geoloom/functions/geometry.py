@@ -92,6 +92,27 @@ def line_centroid(line) -> Column:
     ).otherwise(F.struct(mean_x.alias("x"), mean_y.alias("y")))
 
 
+def lines_centroid(lines) -> Column:
+    """Length-weighted centroid of several lines as struct(x, y); lines of no length give the mean of their points."""
+    ls = _c(lines)
+    points = F.flatten(ls)
+
+    def step(a, e):
+        size = F.sqrt(F.pow(e["bx"] - e["ax"], 2) + F.pow(e["by"] - e["ay"], 2))
+        return F.struct((a["l"] + size).alias("l"), (a["sx"] + size * (e["ax"] + e["bx"]) / 2.0).alias("sx"),
+                        (a["sy"] + size * (e["ay"] + e["by"]) / 2.0).alias("sy"))
+
+    def add(a, p):
+        return F.struct((a["l"] + 1.0).alias("l"), (a["sx"] + p["x"]).alias("sx"), (a["sy"] + p["y"]).alias("sy"))
+
+    zero = F.struct(F.lit(0.0).alias("l"), F.lit(0.0).alias("sx"), F.lit(0.0).alias("sy"))
+
+    def mean(s):
+        return F.when(s["l"] > 0, F.struct((s["sx"] / s["l"]).alias("x"), (s["sy"] / s["l"]).alias("y")))
+
+    return F.coalesce(F.aggregate(ring_edges(ls), zero, step, mean), F.aggregate(points, zero, add, mean))
+
+
 def area_centroid(rings) -> Column:
     """Area-weighted centroid of oriented rings as struct(x, y); NULL if area is 0."""
     rs = _c(rings)

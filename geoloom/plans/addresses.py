@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..functions import tags as TG
 from ..operators.assemble import assemble_rings
 from ..session import cut
-from ..sources.entities import Snapshot, osm_key
+from ..sources.entities import StoredSnapshot, osm_key
 from ..sources.tables import load
 from .areas import Areas
 
@@ -24,6 +24,13 @@ HOUSE_ROLES = ["house", "housenumber"]
 GROUP_TYPES = ["associatedStreet", "street"]
 
 
+def house_rings() -> Column:
+    """The area of a house row: its rings, or its line if that closes; NULL for others."""
+    p = F.col("pts")
+    closed = (F.size(p) >= 4) & (p[0] == F.element_at(p, -1))
+    return F.coalesce("rings", F.when(closed, F.array(G.orient_ccw(p))))
+
+
 class Addresses:
     """House and street jobs over one snapshot."""
 
@@ -155,7 +162,7 @@ class Addresses:
 
 
 def addresses_for(spark, data_dir) -> Addresses:
-    return Addresses(Areas(Snapshot(load(spark, data_dir))))
+    return Addresses(Areas(StoredSnapshot(load(spark, data_dir))))
 
 
 def associated_street_houses_query(spark, data_dir):

@@ -18,7 +18,7 @@ from ..functions import tags as TG
 from ..operators.assemble import assemble_rings, closed_line_ring
 from ..operators.spatial_join import covering, parent_frame, point_child
 from ..session import cut
-from ..sources.entities import Snapshot, osm_key
+from ..sources.entities import Snapshot, StoredSnapshot, osm_key
 from ..sources.tables import load
 
 LEVEL_NAMES = {5: "country", 10: "region", 15: "district", 20: "city", 25: "village", 30: "street"}
@@ -83,7 +83,7 @@ class Areas:
     @cached_property
     def all_rings(self) -> DataFrame:
         """Rings of every relation per member role, assembled once for all area jobs."""
-        return cut(assemble_rings(self.member_ways(self.s.relations, None), ["relation_id", "member_role"]))
+        return self.s.stored("rings", lambda: assemble_rings(self.member_ways(self.s.relations, None), ["relation_id", "member_role"]))
 
     def rings_by_role(self, relations: DataFrame, roles: list[str] | None) -> DataFrame:
         """relation_id, member_role, n_ways, n_rings, rings, valid per relation and role."""
@@ -120,9 +120,11 @@ class Areas:
             "relation_id", F.col("rings").alias("inner"))
         j = outer.join(inner, "relation_id", "left").join(
             rels.select(F.col("id").alias("relation_id"), "tags"), "relation_id")
+        # Inner rings that lie outside the outer area cut nothing out of it.
+        j = j.withColumn("holes", F.filter("inner", lambda r: G.covers_line(F.col("outer"), r)))
         rings = F.when(F.col("inner").isNull(), F.col("outer")).otherwise(
-            F.concat(F.col("outer"), F.transform("inner", lambda r: F.reverse(r))))
-        a = F.when(F.col("inner").isNull(), G.area("outer")).otherwise(G.area("outer") - G.area("inner"))
+            F.concat(F.col("outer"), F.transform("holes", lambda r: F.reverse(r))))
+        a = F.when(F.col("inner").isNull(), G.area("outer")).otherwise(G.area("outer") - G.area("holes"))
         return j.select(
             osm_key("r", "relation_id").alias("osm_key"), TG.short_name().alias("name"),
             F.lit(None).cast("string").alias("member_role"), F.lit(None).cast("long").alias("node_id"),
@@ -281,7 +283,7 @@ class Areas:
 
 
 def areas_for(spark: SparkSession, data_dir: str) -> Areas:
-    return Areas(Snapshot(load(spark, data_dir)))
+    return Areas(StoredSnapshot(load(spark, data_dir)))
 
 
 def relation_areas_query(spark, data_dir):

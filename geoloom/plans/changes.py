@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.entities import build_way_lines, latest
+from ..sources.entities import Snapshot, StoredSnapshot, latest
 from ..sources.tables import load
 
 TYPE_LETTER = {"node": "n", "way": "w", "relation": "r"}
@@ -40,62 +40,26 @@ def latest_changes(changes: DataFrame) -> DataFrame:
                     F.when(F.col("members").isNull(), None).otherwise(F.size("members")).cast("int").alias("n_members"))
 
 
-def snapshot_entities(t) -> DataFrame:
+def entity_rows(snap: Snapshot) -> DataFrame:
     """Latest version of nodes, ways and relations as one frame with an entity type."""
     nul = F.lit(None).cast("double")
-    n = latest(t.nodes).select(F.lit("n").alias("type"), "id", "version", "tstamp", "changeset_id", "tags", "x", "y")
-    w = latest(t.ways).select(F.lit("w").alias("type"), "id", "version", "tstamp", "changeset_id", "tags",
-                              nul.alias("x"), nul.alias("y"))
-    r = latest(t.relations).select(F.lit("r").alias("type"), "id", "version", "tstamp", "changeset_id", "tags",
-                                   nul.alias("x"), nul.alias("y"))
-    return n.unionByName(w).unionByName(r)
+    place = {"n": (F.col("x"), F.col("y"))}
+    parts = [df.select(F.lit(t).alias("type"), "id", "version", "tstamp", "changeset_id", "tags",
+                       *(c.alias(n) for c, n in zip(place.get(t, (nul, nul)), ("x", "y"), strict=True)))
+             for t, df in (("n", snap.nodes), ("w", snap.ways), ("r", snap.relations))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def latest_entity_versions_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the merged snapshot and list its entities (one row per entity at its latest version)."""
-    from .state import state_path
-    out = state_path(spark, data_dir, "merged_snapshot")
-    write_merged_snapshot(spark, data_dir, out)
-    e = snapshot_entities(load(spark, out))
+    """The entities of the merged snapshot, which is stored on first use (one row per entity at its latest version)."""
+    e = entity_rows(StoredSnapshot(load(spark, data_dir)))
     return e.select("type", "id", "version", "tstamp", "changeset_id",
                     F.coalesce(F.size("tags"), F.lit(0)).cast("int").alias("n_tags"), "x", "y")
 
 
-def write_merged_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write merged nodes, ways, relations (sorted by id) and their member lists.
-
-    way_nodes and relation_members keep rows of entities present in the merged
-    tables only, once each.
-    """
-    t = load(spark, data_dir)
-    for name, df in (("nodes", t.nodes), ("ways", t.ways), ("relations", t.relations)):
-        latest(df).repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite").parquet(
-            f"{out_dir}/{name}.parquet")
-    ways = spark.read.parquet(f"{out_dir}/ways.parquet").select(F.col("id").alias("way_id"))
-    rels = spark.read.parquet(f"{out_dir}/relations.parquet").select(F.col("id").alias("relation_id"))
-    t.way_nodes.dropDuplicates(["way_id", "seq"]).join(ways, "way_id", "left_semi").write.mode(
-        "overwrite").parquet(f"{out_dir}/way_nodes.parquet")
-    t.relation_members.dropDuplicates(["relation_id", "seq"]).join(rels, "relation_id", "left_semi").write.mode(
-        "overwrite").parquet(f"{out_dir}/relation_members.parquet")
-
-
-def write_way_lines(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Store the line of every way (from latest node positions) at ``path`` for later jobs.
-
-    The table is range-partitioned and sorted by way id, so a later join on
-    way id reads it without another sort.
-    """
-    t = load(spark, data_dir)
-    lines = build_way_lines(t.way_nodes, latest(t.nodes)).select(
-        "way_id", "points", "n_points", "n_missing", "closed")
-    lines.repartitionByRange("way_id").sortWithinPartitions("way_id").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def way_geometry_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line of every way of way_nodes from node positions (latest node versions), stored."""
-    from .state import state_path
-    return write_way_lines(spark, data_dir, state_path(spark, data_dir, "way_lines"))
+    """Line of every way of way_nodes from node positions (latest node versions), as stored for all jobs."""
+    return StoredSnapshot(load(spark, data_dir)).lines.select("way_id", "points", "n_points", "n_missing", "closed")
 
 
 def latest_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +69,7 @@ def latest_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applied_state(t) -> DataFrame:
     """Entities after the merged feed: feed rows replace snapshot rows, deletes remove them."""
-    snap = snapshot_entities(t).select(
+    snap = entity_rows(Snapshot(t)).select(
         F.when(F.col("type") == "n", "node").when(F.col("type") == "w", "way").otherwise("relation").alias("type"),
         "id", "version", "tstamp")
     feed = merge_changes(t.changes).select("type", "id", "op", F.col("version").alias("f_version"),

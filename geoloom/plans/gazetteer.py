@@ -9,19 +9,19 @@ from __future__ import annotations
 
 from functools import cached_property
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import geometry as G
+from ..operators.merge_lines import merge_lines
 from ..operators.spatial_join import covering, parent_frame, point_child
-from ..session import checkpoint_dir, cut, ship_package
-from ..sources.entities import Snapshot
+from ..session import checkpoint_dir, cut
+from ..sources.entities import StoredSnapshot
 from ..sources.tables import load
 from .addresses import Addresses
 from .areas import LEVEL_NAMES, Areas
 from .hierarchy import CHAIN, Hierarchy, _type_name
+from .positions import positions
 
 # Columns of the published gazetteer.
 GAZETTEER_COLUMNS = ["row_key", "addr_type_id", "addr_type", "osm_ids", "name", "postcode", "country", "region",
@@ -41,59 +41,6 @@ def work_path(spark, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/geoloom/{name}"
 
 
-def _cycles_schema():
-    return T.StructType([T.StructField("group_id", T.StringType()), T.StructField("n_cycles", T.IntegerType())])
-
-
-def _count_cycles(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Components of the given segments where every vertex has exactly two segment ends."""
-    parent: dict = {}
-
-    def find(a):
-        while parent.setdefault(a, a) != a:
-            parent[a] = parent[parent[a]]
-            a = parent[a]
-        return a
-
-    deg: dict = {}
-    for s, e in zip(pdf["s"], pdf["e"]):
-        s, e = tuple(s.values()) if isinstance(s, dict) else tuple(s), tuple(e.values()) if isinstance(e, dict) else tuple(e)
-        deg[s] = deg.get(s, 0) + 1
-        deg[e] = deg.get(e, 0) + 1
-        ra, rb = find(s), find(e)
-        if ra != rb:
-            parent[ra] = rb
-    ok: dict = {}
-    for v, d in deg.items():
-        r = find(v)
-        ok[r] = ok.get(r, True) and d == 2
-    return pd.DataFrame({"group_id": [pdf["group_id"].iloc[0]], "n_cycles": [sum(ok.values())]})
-
-
-def merged_parts(segs: DataFrame) -> DataFrame:
-    """group_id, n_parts: lines left after joining segments at points shared by exactly two ends.
-
-    Non-cycle lines end at points with a number of segment ends other than
-    two, so their count is half the ends at such points (a distributed
-    aggregate).  Only closed loops made entirely of two-end points need a
-    connectivity walk; those few segments go to a grouped pandas function.
-    """
-    ends = segs.select("group_id", "seg", F.explode(F.array(
-        F.col("points")[0], F.element_at("points", -1))).alias("pt"))
-    deg = ends.groupBy("group_id", "pt").agg(F.count(F.lit(1)).alias("deg"))
-    open_parts = deg.filter(F.col("deg") != 2).groupBy("group_id").agg(
-        (F.sum("deg") / 2).cast("int").alias("n_open"))
-    two = deg.filter(F.col("deg") == 2).select("group_id", "pt")
-    se = segs.select("group_id", "seg", F.col("points")[0].alias("s"), F.element_at("points", -1).alias("e"))
-    inner = se.join(two.withColumnRenamed("pt", "s"), ["group_id", "s"], "left_semi").join(
-        two.withColumnRenamed("pt", "e"), ["group_id", "e"], "left_semi")
-    ship_package(segs.sparkSession)
-    cycles = inner.groupBy("group_id").applyInPandas(_count_cycles, _cycles_schema())
-    g = segs.select("group_id").distinct()
-    return g.join(open_parts, "group_id", "left").join(cycles, "group_id", "left").select(
-        "group_id", (F.coalesce("n_open", F.lit(0)) + F.coalesce("n_cycles", F.lit(0))).alias("n_parts"))
-
-
 def like_city(value: str, city: str = "city") -> Column:
     """``value LIKE city`` with the city text as pattern ('%' and '_' act as wildcards).
 
@@ -167,17 +114,17 @@ class Gazetteer:
 
     @cached_property
     def streets_merged(self) -> DataFrame:
+        """One row per settlement chain, street text and postcode, with the street's merged lines."""
         gid = F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("\u0000")) for c in GROUP_COLS]), 256)
         segs = self.segments.withColumn("group_id", gid).withColumnRenamed("osm_key", "seg")
         agg = segs.groupBy("group_id", *GROUP_COLS).agg(
             F.array_sort(F.collect_list("seg")).alias("osm_ids"),
             F.count(F.lit(1)).cast("int").alias("n_segments"),
-            F.sum(G.line_length("points")).alias("length"),
-            F.array_sort(F.collect_list("points")).alias("_lines"))
-        parts = merged_parts(segs)
+            F.sum(G.line_length("points")).alias("length"))
+        parts = merge_lines(segs).groupBy("group_id").agg(F.array_sort(F.collect_list("points")).alias("lines"))
         out = agg.join(parts, "group_id").select(
             *GROUP_COLS, "osm_ids", F.col("osm_ids")[0].alias("street_key"), "n_segments",
-            F.col("n_parts").cast("int").alias("n_parts"), "length", "_lines")
+            F.size("lines").alias("n_parts"), "length", "lines")
         return cut(out)
 
     @cached_property
@@ -203,17 +150,27 @@ class Gazetteer:
             F.min("street_key").alias("street_key"), F.count("street_key").cast("int").alias("n_matches"))
 
     @cached_property
-    def rows(self) -> DataFrame:
-        """All gazetteer rows with level keys and names (before naming)."""
+    def upper(self) -> DataFrame:
+        """Rows of countries to villages with their level keys."""
         up = self.h.upper_rows
         ch = self.h.admin_chains
         node_key = F.concat(F.lit("n"), F.col("node_id").cast("string"))
-        upper = up.select("row_key", "addr_type_id", "addr_type", "osm_key", "node_id", "name", "postcode").join(
+        return up.select("row_key", "addr_type_id", "addr_type", "osm_key", "node_id", "name", "postcode").join(
             ch.drop("addr_type_id"), "row_key").select(
             "row_key", "addr_type_id", "addr_type",
             F.filter(F.array("osm_key", node_key), lambda k: k.isNotNull()).alias("osm_ids"), "name", "postcode",
             F.lit(None).cast("string").alias("street"), F.lit(None).cast("string").alias("housenumber"),
             *CHAIN, F.lit(None).cast("string").alias("street_id"))
+
+    def _with_level_names(self, rows: DataFrame) -> DataFrame:
+        names = self.h.upper_rows.select("row_key", "name")
+        for key, col in NAME_COLS.items():
+            rows = rows.join(names.select(F.col("row_key").alias(key), F.col("name").alias(col)), key, "left")
+        return rows
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """All gazetteer rows with level keys and names (before naming)."""
         st = self.streets_merged.select(
             F.col("street_key").alias("row_key"), F.lit(30).alias("addr_type_id"),
             F.lit("street").alias("addr_type"), "osm_ids", F.col("street").alias("name"), "postcode", "street",
@@ -222,12 +179,7 @@ class Gazetteer:
             F.col("house_key").alias("row_key"), "addr_type_id", F.lit("housenumber").alias("addr_type"),
             "osm_ids", F.col("housenumber").alias("name"), "postcode", "street", "housenumber", *CHAIN,
             F.col("street_key").alias("street_id"))
-        u = upper.unionByName(st).unionByName(hs)
-        names = up.select("row_key", "name")
-        for key, col in NAME_COLS.items():
-            n = names.select(F.col("row_key").alias(key), F.col("name").alias(col))
-            u = u.join(n, key, "left")
-        return cut(u)
+        return cut(self._with_level_names(self.upper.unionByName(st).unionByName(hs)))
 
     @cached_property
     def named(self) -> DataFrame:
@@ -245,8 +197,9 @@ class Gazetteer:
 
     @cached_property
     def upper_levels(self) -> DataFrame:
-        return self.named.filter(F.col("addr_type_id") < 30).select(
-            "row_key", "addr_type_id", "full_name", "country_id", "region_id", "district_id", "city_id")
+        """Countries to villages with their full names; no street or house is read for them."""
+        return cut(self._with_level_names(self.upper).withColumn("full_name", full_name_expr()).select(
+            "row_key", "addr_type_id", "full_name", "country_id", "region_id", "district_id", "city_id"))
 
     def publish_upper_levels(self, path: str) -> DataFrame:
         """Overwrite the upper-level table at ``path`` and read it back."""
@@ -254,12 +207,20 @@ class Gazetteer:
         return self.spark.read.parquet(path)
 
     def publish(self, path: str) -> DataFrame:
-        """Overwrite the gazetteer at ``path`` (partitioned by address type) and its upper extract."""
-        g = self.named
+        """Overwrite the gazetteer at ``path`` (partitioned by address type) and its upper extract.
+
+        Rows are published with their geometry, centre point and extent.
+        """
+        g = self.named.join(self.positions, ["addr_type_id", "row_key"], "left")
         g.write.mode("overwrite").partitionBy("addr_type_id").parquet(f"{path}/search_addr")
         self.publish_upper_levels(f"{path}/search_addr_upper")
         return self.spark.read.parquet(f"{path}/search_addr")
 
+    @cached_property
+    def positions(self) -> DataFrame:
+        """Geometry, centre point and extent of every row (see ``positions.positions``)."""
+        return positions(self)
+
     @cached_property
     def type_counts(self) -> DataFrame:
         g = self.named
@@ -270,7 +231,7 @@ class Gazetteer:
     def reverse_geocode(self, requests: DataFrame) -> DataFrame:
         up = self.h.upper_rows.filter(F.col("rings").isNotNull() & F.col("valid")).select(
             "row_key", "addr_type_id", "name", "rings", "area").join(
-            self.named.select("row_key", "full_name"), "row_key", "left")
+            self.upper_levels.select("row_key", "full_name"), "row_key", "left")
         par = parent_frame(up, F.col("row_key"), F.col("rings")).select(
             "pa_key", "pa_rings", "pa_xmin", "pa_ymin", "pa_xmax", "pa_ymax",
             F.col("addr_type_id").alias("pa_level"), F.col("area").alias("pa_area"),
@@ -287,12 +248,12 @@ class Gazetteer:
 
 def gazetteer_for(spark, data_dir, boundary_cache: str | None = None) -> Gazetteer:
     """Gazetteer jobs over the tables of ``data_dir``; ``boundary_cache`` names a country/region cache."""
-    return Gazetteer(Hierarchy(Addresses(Areas(Snapshot(load(spark, data_dir)), boundary_cache))))
+    return Gazetteer(Hierarchy(Addresses(Areas(StoredSnapshot(load(spark, data_dir)), boundary_cache))))
 
 
 def streets_merged_query(spark, data_dir):
     """One merged street per settlement chain, street text and postcode."""
-    return gazetteer_for(spark, data_dir).streets_merged.drop("_lines")
+    return gazetteer_for(spark, data_dir).streets_merged.drop("lines")
 
 
 def street_centroids_query(spark, data_dir):
@@ -337,9 +298,13 @@ def reverse_geocode_query(spark, data_dir):
     return g.reverse_geocode(load(spark, data_dir).search_requests)
 
 
+def gazetteer_positions_query(spark, data_dir):
+    """Centre point and extent of every row of the published gazetteer, which holds its geometry as well."""
+    g = gazetteer_for(spark, data_dir).publish(work_path(spark, "gazetteer_positions"))
+    return g.select(F.col("addr_type_id").cast("int").alias("addr_type_id"), "row_key", "lon", "lat", "xmin", "ymin", "xmax", "ymax")
+
+
 def build_gazetteer_query(spark, data_dir):
     """Full address build, published to the shared folder."""
     g = gazetteer_for(spark, data_dir)
-    return g.publish(work_path(spark, "gazetteer")).drop("addr_type_id").join(
-        g.named.select("row_key", "addr_type_id"), "row_key").select(
-        *GAZETTEER_COLUMNS)
+    return g.publish(work_path(spark, "gazetteer")).withColumn("addr_type_id", F.col("addr_type_id").cast("int")).select(*GAZETTEER_COLUMNS)

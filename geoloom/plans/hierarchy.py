@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut
 from ..operators.spatial_join import covering, line_child, parent_frame, point_child
-from ..sources.entities import Snapshot
+from ..sources.entities import StoredSnapshot
 from ..sources.tables import load
 from .addresses import Addresses
 from .areas import LEVEL_NAMES, Areas, row_key, valid_area
@@ -61,6 +61,13 @@ class Hierarchy:
         node_id, name, postcode, x, y (node rows), rings (area rows), area,
         valid (area rows: valid area; node rows: true).
         """
+        return self._shared("upper_rows", self._build_upper_rows)
+
+    def _shared(self, name: str, build) -> DataFrame:
+        """A table of upper levels, kept with the snapshot unless boundaries come from elsewhere."""
+        return cut(build()) if self.a.boundary_cache_path else self.s.stored(name, build)
+
+    def _build_upper_rows(self) -> DataFrame:
         a = self.a
         nul_d = F.lit(None).cast("double")
 
@@ -94,8 +101,7 @@ class Hierarchy:
         u = parts[0]
         for p in parts[1:]:
             u = u.unionByName(p)
-        u = u.withColumn("addr_type", _type_name(F.col("addr_type_id")))
-        return cut(u)
+        return u.withColumn("addr_type", _type_name(F.col("addr_type_id")))
 
     def _parents(self, rows: DataFrame) -> DataFrame:
         p = rows.filter(F.col("rings").isNotNull() & F.col("valid"))
@@ -129,6 +135,9 @@ class Hierarchy:
     @cached_property
     def admin_chains(self) -> DataFrame:
         """row_key, addr_type_id and the five chain columns of every upper row."""
+        return self._shared("admin_chains", self._build_admin_chains)
+
+    def _build_admin_chains(self) -> DataFrame:
         rows = self.upper_rows
         parents = self._parents(rows.filter(F.col("addr_type_id") < 25))
         kids = rows.filter((F.col("addr_type_id") >= 10) & F.col("valid")
@@ -155,7 +164,7 @@ class Hierarchy:
             level_rows = _resolve(level_rows, steps).withColumn(LEVEL_COL[lvl], F.col("row_key"))
             level_rows = cut(level_rows.select("row_key", "addr_type_id", *CHAIN))
             done = done.unionByName(level_rows)
-        return cut(done)
+        return done
 
     def settlement_parents(self) -> tuple[DataFrame, DataFrame]:
         """Villages and cities with a valid area, and their chains keyed by p25/p20."""
@@ -255,7 +264,7 @@ def _type_name(type_id: Column) -> Column:
 
 
 def hierarchy_for(spark, data_dir) -> Hierarchy:
-    return Hierarchy(Addresses(Areas(Snapshot(load(spark, data_dir)))))
+    return Hierarchy(Addresses(Areas(StoredSnapshot(load(spark, data_dir)))))
 
 
 def admin_hierarchy_query(spark, data_dir):

@@ -19,8 +19,9 @@ from ..functions import tags as TG
 from ..operators.assemble import assemble_rings
 from ..operators.spatial_join import covering, parent_frame, point_child
 from ..session import cut
-from ..sources.entities import Snapshot, osm_key
+from ..sources.entities import Snapshot, StoredSnapshot, osm_key
 from ..sources.tables import load
+from .addresses import house_rings
 from .catalog import LANGUAGES, catalog_exclusions, with_order
 
 # Member roles whose ways outline a POI relation.
@@ -211,7 +212,7 @@ def config_for(t) -> CatalogConfig:
 
 def poi_for(spark: SparkSession, data_dir: str) -> Poi:
     t = load(spark, data_dir)
-    return Poi(Snapshot(t), config_for(t))
+    return Poi(StoredSnapshot(t), config_for(t))
 
 
 def poi_classes_query(spark, data_dir):
@@ -259,111 +260,127 @@ def poi_address(poi: Poi, gazetteer) -> DataFrame:
     """Best gazetteer address of every POI.
 
     Region and city come from area cover (the city must lie in the POI's
-    region); a house whose area covers the POI and has the same region and
-    city wins, for POIs without their own house number; else the covering
-    village of the same region, else the city, else the region.  All
-    candidates are ranked in one union and the best is taken per POI with one
-    aggregation.
+    region).  A POI without a house number of its own takes a house of the same
+    region and city that covers it; a house mapped as a node covers its own
+    position only.  Else it takes the covering village of its region, else the
+    city, else the region.  Houses, villages and cities without a full name are
+    passed over.  All candidates are ranked in one union and the best is taken
+    per POI with one aggregation.
     """
     named = gazetteer.named
     up = gazetteer.h.upper_rows.filter(F.col("rings").isNotNull() & F.col("valid"))
     pos = poi.positions.filter(F.col("cx").isNotNull())
     pts = point_child(pos.select("osm_key", "cx", "cy"), "cx", "cy")
 
-    def cover(parents: DataFrame, level_filter: Column) -> DataFrame:
-        par = parent_frame(parents.filter(level_filter), F.col("row_key"), F.col("rings")).select(
+    def cover(parents: DataFrame) -> DataFrame:
+        par = parent_frame(parents, F.col("row_key"), F.col("rings")).select(
             "pa_key", "pa_rings", "pa_xmin", "pa_ymin", "pa_xmax", "pa_ymax",
             F.col("addr_type_id").alias("pa_level"), F.col("area").alias("pa_area"))
         return covering(pts, par, kind="point").select("osm_key", "pa_key", "pa_level", "pa_area")
 
-    chains = named.select("row_key", "region_id", "city_id")
-    admin = cover(up, F.col("addr_type_id").isin(10, 20, 25)).join(
-        chains.withColumnRenamed("row_key", "pa_key"), "pa_key", "left")
+    chains = named.select(F.col("row_key").alias("pa_key"), F.col("addr_type_id").alias("pa_type"), "region_id", "city_id",
+                          F.col("full_name").isNotNull().alias("is_named"))
+    admin = cover(up.filter(F.col("addr_type_id").isin(10, 20, 25))).join(chains.filter("pa_type < 30"), "pa_key", "left")
     smallest = F.min_by("pa_key", F.struct("pa_area", "pa_key"))
     region = admin.filter(F.col("pa_level") == 10).groupBy("osm_key").agg(smallest.alias("poi_region"))
-
-    def settlement(level: int, name: str) -> DataFrame:
-        """The smallest covering settlement of those that lie in the POI's region."""
-        own = admin.filter(F.col("pa_level") == level).join(region, "osm_key").filter(F.col("region_id") == F.col("poi_region"))
-        return own.groupBy("osm_key").agg(smallest.alias(name))
-
-    city, village = settlement(20, "poi_city"), settlement(25, "key")
-
-    houses = gazetteer.ad.houses.filter(F.size("rings") > 0).select(
-        F.col("house_key").alias("row_key"), F.lit(35).alias("addr_type_id"), "rings",
-        G.area("rings").alias("area"))
+    own = cut(admin.join(region, "osm_key").filter(F.col("region_id") == F.col("poi_region")))
+    city = own.filter("pa_level = 20").groupBy("osm_key").agg(smallest.alias("poi_city"))
+    settlements = own.filter("pa_level > 10 and is_named").groupBy("osm_key", "pa_level").agg(smallest.alias("key")).select(
+        "osm_key", "key", F.when(F.col("pa_level") == 25, 2).otherwise(3).alias("rank"))
+
+    houses = gazetteer.ad.houses
+    areas = houses.withColumn("rings", house_rings()).filter(F.size("rings") > 0).select(
+        F.col("house_key").alias("row_key"), "addr_type_id", "rings", G.area("rings").alias("area"))
+    points = houses.filter(F.col("x").isNotNull()).select(
+        F.col("house_key").alias("pa_key"), F.col("addr_type_id").alias("pa_level"), F.lit(0.0).alias("pa_area"), "x", "y")
+    at = points.join(pos, (F.col("x") == F.col("cx")) & (F.col("y") == F.col("cy"))).select("osm_key", "pa_key", "pa_level", "pa_area")
     own_house = poi.contacts.filter(F.col("addr_house").isNotNull()).select("osm_key")
-    hc = cover(houses, F.lit(True)).join(own_house, "osm_key", "left_anti").join(
-        chains.withColumnRenamed("row_key", "pa_key"), "pa_key")
-    ctx = region.join(city, "osm_key", "left")
-    house = hc.join(ctx, "osm_key").filter((F.col("region_id") == F.col("poi_region"))
-                                           & (F.col("city_id") == F.col("poi_city")))
-    house = house.groupBy("osm_key").agg(F.min_by("pa_key", F.struct("pa_area", "pa_key")).alias("key"))
-
-    cands = (house.select("osm_key", "key", F.lit(1).alias("rank"))
-             .unionByName(village.select("osm_key", "key", F.lit(2).alias("rank")))
-             .unionByName(city.select("osm_key", F.col("poi_city").alias("key"), F.lit(3).alias("rank")))
+    found = cover(areas).unionByName(at).join(own_house, "osm_key", "left_anti").join(chains.filter("pa_type > 30 and is_named"), "pa_key")
+    house = found.join(region.join(city, "osm_key"), "osm_key").filter(
+        (F.col("region_id") == F.col("poi_region")) & (F.col("city_id") == F.col("poi_city")))
+    house = house.groupBy("osm_key").agg(smallest.alias("key"))
+
+    cands = (house.select("osm_key", "key", F.lit(1).alias("rank")).unionByName(settlements)
              .unionByName(region.select("osm_key", F.col("poi_region").alias("key"), F.lit(4).alias("rank"))))
     win = cands.groupBy("osm_key").agg(F.min_by("key", "rank").alias("addr_in_id"), F.min("rank").alias("rank"))
-    inv = {v: k for k, v in ADDRESS_RANK.items()}
-    typ = F.when(F.col("rank") == 1, inv[1]).when(F.col("rank") == 2, inv[2]).when(
-        F.col("rank") == 3, inv[3]).otherwise(inv[4])
-    out = pos.select("osm_key").join(win, "osm_key", "left").join(
-        named.select(F.col("row_key").alias("addr_in_id"), "full_name", "index_name", "country", "region",
-                     "district", "city", "village", "street", "housenumber", "region_id", "district_id", "city_id"),
-        "addr_in_id", "left")
-    return out.select("osm_key", "addr_in_id", F.when(F.col("addr_in_id").isNotNull(), typ).alias("addr_in_type"),
+    kind = F.element_at(F.array(*[F.lit(k) for k in ADDRESS_RANK]), F.col("rank"))
+    is_house = F.col("rank") == ADDRESS_RANK["house"]
+    rows = named.select(F.col("row_key").alias("addr_in_id"), "addr_type_id", "full_name", "index_name", "country", "region",
+                        "district", "city", "village", "street", "housenumber", "region_id", "district_id", "city_id")
+    # A street and a house can share a key.
+    out = pos.select("osm_key").join(win, "osm_key", "left").join(rows.filter("addr_type_id <> 30"), "addr_in_id", "left")
+    return out.select("osm_key", "addr_in_id", F.when(F.col("addr_in_id").isNotNull(), kind).alias("addr_in_type"), "addr_type_id",
+                      F.when(is_house, F.col("addr_in_id")).alias("addr_house_id"),
                       F.col("region_id").alias("addr_region_id"), F.col("district_id").alias("addr_district_id"),
                       F.col("city_id").alias("addr_city_id"), F.col("country").alias("addr_country"),
                       F.col("region").alias("addr_region"), F.col("district").alias("addr_district"),
                       F.col("city").alias("addr_city"), F.col("village").alias("addr_village"),
-                      F.col("full_name").alias("addr_full_name"), F.col("index_name").alias("addr_index_name"))
+                      F.col("full_name").alias("addr_full_name"), F.col("index_name").alias("addr_index_name"),
+                      F.when(is_house, F.col("street")).alias("house_street"), F.when(is_house, F.col("housenumber")).alias("house_number"))
 
 
-def poi_index_name(poi: Poi, address: DataFrame, lang: str = "ru") -> DataFrame:
-    """Search text of every (POI, class): name and class text, then the address's search text.
+def index_text() -> Column:
+    """Search text of a POI row: name and class text, then the address's search text.
 
     The name alone is used when it already contains the class text
     (case-insensitive LIKE, so '%' and '_' in the class text act as
-    wildcards); only POIs with a region get a text.
+    wildcards).  Rows without class text, or whose address has no search text or
+    region name, get none.
     """
+    contains = F.coalesce(F.expr("lower(name_ru) LIKE concat('%', lower(replace(class_ru, '\\\\', '\\\\\\\\')), '%')"), F.lit(False))
+    head = F.when(contains, F.col("name_ru")).otherwise(
+        F.concat(F.col("class_ru"), F.lit(" , "), F.coalesce(F.col("name_ru"), F.lit(""))))
+    known = F.col("class_ru").isNotNull() & F.col("addr_region").isNotNull()
+    return F.when(known, F.concat(head, F.lit(" , "), F.col("addr_index_name")))
+
+
+def poi_index_name(poi: Poi, address: DataFrame, lang: str = "ru") -> DataFrame:
+    """Search text of every (POI, class) (see ``index_text``)."""
     rows = poi.classified.select("osm_key", "class", F.coalesce(F.col("tags")["name:" + lang],
                                                                 F.col("tags")["name"]).alias("name_ru"))
     rows = rows.withColumn("class_ru", poi.cfg.class_text_expr(lang))
-    j = rows.join(address.select("osm_key", "addr_region_id", "addr_index_name"), "osm_key", "left")
-    contains = F.coalesce(F.expr("lower(name_ru) LIKE concat('%', lower(replace(class_ru, '\\\\', '\\\\\\\\')), '%')"),
-                          F.lit(False))
-    head = F.when(contains, F.col("name_ru")).otherwise(
-        F.concat(F.col("class_ru"), F.lit(" , "), F.coalesce(F.col("name_ru"), F.lit(""))))
-    text = F.concat(head, F.lit(" , "), F.coalesce(F.col("addr_index_name"), F.lit("")))
-    return j.select("osm_key", "class", "name_ru", "class_ru",
-                    F.when(F.col("addr_region_id").isNotNull(), text).alias("index_name"))
+    j = rows.join(address.select("osm_key", "addr_region", "addr_index_name"), "osm_key", "left")
+    return j.select("osm_key", "class", "name_ru", "class_ru", index_text().alias("index_name"))
+
+
+def address_levels(poi: Poi, address: DataFrame) -> DataFrame:
+    """(addr_kind, n_pois): POI rows per kind of address, 'none' included, also kinds without any."""
+    kinds = poi.s.spark.createDataFrame([(k,) for k in [*ADDRESS_RANK, "none"]], "addr_kind string")
+    found = poi.poi_classes.join(address.select("osm_key", "addr_in_type"), "osm_key", "left")
+    counts = found.groupBy(F.coalesce("addr_in_type", F.lit("none")).alias("addr_kind")).agg(F.count("*").alias("n"))
+    return kinds.join(counts, "addr_kind", "left").select("addr_kind", F.coalesce("n", F.lit(0)).alias("n_pois"))
 
 
 def build_poi(poi: Poi, gazetteer, lang: str = "ru") -> DataFrame:
     """Full POI table: one row per (entity, class) with texts, contacts and address."""
-    return poi_rows(poi, cut(poi_address(poi, gazetteer)), lang)
+    return with_address(poi_rows(poi, lang), cut(poi_address(poi, gazetteer)))
 
 
-def poi_rows(poi: Poi, addr: DataFrame, lang: str = "ru") -> DataFrame:
-    """POI rows with texts, contacts and positions, and the address columns of ``addr``."""
-    idx = poi_index_name(poi, addr, lang)
+def poi_rows(poi: Poi, lang: str = "ru") -> DataFrame:
+    """POI rows with texts, contacts and positions, still without an address."""
     texts = poi.attribute_texts.filter(F.col("lang") == lang).select("osm_key", "class", F.col("attrs").alias(f"tags_{lang}"))
-    base = poi.classified.select("osm_key", "class", "kind", "tags")
-    return (base.join(poi.contacts.drop("name_ru"), "osm_key", "left")
-            .join(idx.select("osm_key", "class", F.col("name_ru").alias(f"name_{lang}"),
-                             F.col("class_ru").alias(f"class_{lang}"), "index_name"), ["osm_key", "class"], "left")
-            .join(texts, ["osm_key", "class"], "left")
-            .join(addr, "osm_key", "left")
+    base = poi.classified.select("osm_key", "class", "kind", "tags", poi.cfg.class_text_expr(lang).alias(f"class_{lang}"))
+    return (base.join(poi.contacts.drop("addr_street", "addr_house"), "osm_key", "left")
+            .join(texts, ["osm_key", "class"], "left").join(poi.attributes, ["osm_key", "class"], "left")
             .join(poi.positions, "osm_key", "left"))
 
 
+def with_address(rows: DataFrame, address: DataFrame) -> DataFrame:
+    """POI rows with their address: street and number of the matched house, or else the POI's own."""
+    j = rows.join(address, "osm_key", "left")
+    own = F.col("addr_house_id").isNull()
+    return j.select(
+        "*", F.when(own, F.col("tags")["addr:street"]).otherwise(F.col("house_street")).alias("addr_street"),
+        F.when(own, F.col("tags")["addr:housenumber"]).otherwise(F.col("house_number")).alias("addr_house"),
+        index_text().alias("index_name")).select(*POI_COLUMNS)
+
+
 # Column list of the published POI table.
-POI_COLUMNS = ["osm_key", "class", "kind", "tags", "opening_hours", "operator", "brand", "phone", "fax",
+POI_COLUMNS = ["osm_key", "class", "kind", "tags", "attrs", "opening_hours", "operator", "brand", "phone", "fax",
                "website", "email", "wikipedia", "description", "name_ru", "class_ru", "tags_ru", "addr_street",
                "addr_house", "addr_village", "addr_city", "addr_district", "addr_region", "addr_country",
                "addr_full_name", "addr_region_id", "addr_district_id", "addr_city_id", "addr_in_id",
-               "addr_in_type", "index_name", "cx", "cy"]
+               "addr_in_type", "addr_type_id", "addr_house_id", "index_name", "cx", "cy"]
 
 
 def publish_poi(table: DataFrame, path: str) -> DataFrame:
@@ -405,6 +422,12 @@ def poi_address_query(spark, data_dir):
     return poi_address(p, _gazetteer(p))
 
 
+def poi_address_levels_query(spark, data_dir):
+    """How many POIs were attached to a house, village, city or region, or to nothing."""
+    p = poi_for(spark, data_dir)
+    return address_levels(p, poi_address(p, _gazetteer(p)))
+
+
 def poi_index_name_query(spark, data_dir):
     """Search text of every POI row from its name, class text and address."""
     p = poi_for(spark, data_dir)
@@ -421,4 +444,4 @@ def build_poi_query(spark, data_dir):
 def poi_deletions_query(spark, data_dir):
     """POI rows to delete before an incremental POI update."""
     t = load(spark, data_dir)
-    return poi_deletions(Poi(Snapshot(t), config_for(t)), t)
+    return poi_deletions(Poi(StoredSnapshot(t), config_for(t)), t)

@@ -8,12 +8,15 @@ happens map-side, so copies never cross the network twice).
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut
+from ..session import checkpoint_dir, cut
+from .store import exists, fingerprint, read_text, write_new_text
 from .tables import Tables
 
 
@@ -66,6 +69,13 @@ def build_way_lines(way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def with_lines(ways: DataFrame, lines: DataFrame) -> DataFrame:
+    """Ways with the columns points, n_points, first_node and last_node of their line; ways under 2 points get NULL points."""
+    w = ways.join(lines.select(F.col("way_id").alias("id"), "points", "n_points", "first_node", "last_node"), "id", "left")
+    ok = F.coalesce(F.col("n_points"), F.lit(0)) >= 2
+    return w.withColumn("points", F.when(ok, F.col("points"))).withColumn("n_points", F.when(ok, F.col("n_points")))
+
+
 class Snapshot:
     """Latest versions of all entities of one data folder, built once per job."""
 
@@ -101,11 +111,11 @@ class Snapshot:
     @cached_property
     def ways_with_lines(self) -> DataFrame:
         """Latest ways with their line; ways under 2 points get NULL points."""
-        lines = self.lines.select(F.col("way_id").alias("id"), "points", "n_points", "first_node", "last_node")
-        w = self.ways.join(lines, "id", "left")
-        ok = F.coalesce(F.col("n_points"), F.lit(0)) >= 2
-        return cut(w.withColumn("points", F.when(ok, F.col("points"))).withColumn(
-            "n_points", F.when(ok, F.col("n_points"))))
+        return cut(with_lines(self.ways, self.lines))
+
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table that several jobs share; here it is made once for this object."""
+        return cut(build())
 
     def member_lines(self, roles: list[str] | None = None) -> DataFrame:
         """Member ways of relations with their lines.
@@ -123,6 +133,55 @@ class Snapshot:
             "relation_id", "member_role", F.col("member_id").alias("way_id"), "points")
 
 
+class StoredSnapshot(Snapshot):
+    """The snapshot of one data folder, merged once and read by every job after that.
+
+    Latest versions, way lines and relation rings lie in the shared work
+    folder, under a name made from the state of the source tables.  A table
+    that was replaced gives another name, so nothing old is ever read.
+    """
+
+    def __init__(self, tables: Tables):
+        super().__init__(tables)
+        sources = [f"{tables.root.rstrip('/')}/{name}.parquet" for name in ("nodes", "ways", "way_nodes", "relations", "relation_members")]
+        self.folder = f"{checkpoint_dir(self.spark).rstrip('/')}/geoloom/snapshots/{fingerprint(self.spark, sources)}"
+
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table ``name``, made by ``build`` on first use; its pointer is written last."""
+        pointer = f"{self.folder}/{name}.path"
+        target = read_text(self.spark, pointer)
+        if target is None:
+            target = f"{self.folder}/{name}-{uuid.uuid4().hex}"
+            build().write.parquet(target)
+            if not exists(self.spark, pointer):
+                write_new_text(self.spark, pointer, target)
+        return self.spark.read.parquet(target)
+
+    @cached_property
+    def nodes(self) -> DataFrame:
+        return self.stored("nodes", lambda: latest(self.t.nodes))
+
+    @cached_property
+    def relations(self) -> DataFrame:
+        return self.stored("relations", lambda: latest(self.t.relations))
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return self.stored("members", lambda: distinct_rows(self.t.relation_members, ["relation_id", "seq"]))
+
+    @cached_property
+    def ways(self) -> DataFrame:
+        return self.ways_with_lines.drop("points", "n_points", "first_node", "last_node")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self.stored("lines", lambda: build_way_lines(self.way_nodes, self.nodes))
+
+    @cached_property
+    def ways_with_lines(self) -> DataFrame:
+        return self.stored("ways", lambda: with_lines(latest(self.t.ways), self.lines))
+
+
 class ScopedSnapshot(Snapshot):
     """A snapshot cut down to what the entities named in ``scope`` need.
 

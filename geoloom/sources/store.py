@@ -10,6 +10,10 @@ store.
 
 from __future__ import annotations
 
+import functools
+import hashlib
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,6 +63,27 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         raise RuntimeError(f"could not publish {path}")
 
 
+@functools.cache
+def _library() -> str:
+    """A digest of this library's own code, which decides what derived tables hold."""
+    digest = hashlib.sha256()
+    for name in ("functions", "operators", "plans", "sources"):
+        for item in sorted(files(__package__.split(".")[0]).joinpath(name).iterdir(), key=lambda f: f.name):
+            if item.name.endswith(".py"):
+                digest.update(item.read_bytes())
+    return digest.hexdigest()
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of path, size, number of files and time of change of each table, and of the library's code."""
+    parts = [_library()]
+    for path in paths:
+        fs, p = _fs(spark, path)
+        size = fs.getContentSummary(p)
+        parts.append(f"{path} {size.getLength()} {size.getFileCount()} {fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:24]
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of folder ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

@@ -7,7 +7,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
-from geoloom.plans.search import build_index, search, text_search_query
+from geoloom.plans import search as module
+from geoloom.plans.search import SearchIndex, build_index, search, text_search_query
 from geoloom.sources.tables import SCHEMAS
 
 COLUMNS = "doc_id string, index_name string, addr_type string, addr_type_id int, display_name string, name string, lat double, lon double"
@@ -52,6 +53,40 @@ def test_search_finds_pois_and_addresses(spark, sf0001):
     assert any(r["addr_type_id"] == 30 for r in found if r["request_id"] == 2)
 
 
+def test_stored_index_is_read_without_building_it(spark, sf0001, monkeypatch):
+    first = sorted(map(tuple, text_search_query(spark, sf0001).collect()))
+    monkeypatch.setattr(module, "documents_for", None)
+    assert sorted(map(tuple, text_search_query(spark, sf0001).collect())) == first
+
+
+def test_renewed_index_writes_only_changes(spark):
+    def documents(names):
+        return spark.createDataFrame([(k, v, "house", 60, v, v, 0.0, 0.0) for k, v in names.items()], COLUMNS)
+
+    def held(word):
+        asked = spark.createDataFrame([(word,)], "term string")
+        return sorted(r["doc_id"] for r in index.postings(asked).collect())
+
+    index = SearchIndex(spark, tempfile.mkdtemp(prefix="geoloom-index-"))
+    names = {f"h{i}": f"улица Мира {i}" for i in range(20)}
+    index.renew(documents(names), "one")
+    assert index.sources == "one" and held("мира") == sorted(names)
+    names = {**names, "h3": "улица Новая 3", "new": "улица Мира 99"}
+    del names["h4"]
+    index.renew(documents(names), "two")
+    written = spark.read.parquet(f"{index.path}/documents").filter("segment = 2")
+    assert sorted((r["doc_id"], r["deleted"]) for r in written.collect()) == [("h3", False), ("h4", True), ("new", False)]
+    assert held("мира") == sorted(set(names) - {"h3"}) and held("новая") == ["h3"] and held("4") == []
+    request = spark.createDataFrame([(1, "мира"), (2, "новая 3")], "request_id long, text string")
+    found = search(request, index.postings(), index.documents()).collect()
+    assert sorted(r["id"] for r in found if r["request_id"] == 2) == ["h3"] and len(found) == len(names)
+    index.MERGE_AFTER = 2
+    index.renew(documents(names), "three")
+    assert index._state() == ("three", [3]) and held("мира") == sorted(set(names) - {"h3"})
+    index.renew(documents({}), "four")
+    assert index.documents().count() == 0 and held("мира") == []
+
+
 def test_small_area_keeps_its_digits(spark):
     x, y, d = 37.6, 55.7, 0.0002
     ring = [(x, y), (x + d, y), (x + d, y + d), (x, y + d), (x, y)]

@@ -99,9 +99,9 @@ def test_affected_and_reset(spark):
     assert sorted(out) == ["H", "H2", "S"]
     for k in ("S", "H"):
         assert out[k]["city_id"] is None and out[k]["city"] is None and out[k]["full_name"] is None
-        assert out[k]["dirty"]
+        assert out[k]["was_reset"]
     assert out["H"]["street_id"] == "S"
-    assert not out["H2"]["dirty"]
+    assert not out["H2"]["was_reset"]
 
 
 # A made-up change file: two feeds, one day, every operation and entity kind.
@@ -140,3 +140,13 @@ def test_read_change_files(spark):
     dele = rows[("north", "delete", "node", 4)]
     assert dele["tags"] is None and dele["x"] is None
     assert df.filter(F.col("op") == "delete").count() == 2
+
+
+def test_a_house_with_the_key_of_a_street(spark):
+    """A way can be a street and a house: deleting the house leaves the street and links to it alone."""
+    g = _gazetteer(spark)
+    g = g.unionByName(g.filter("row_key = 'H2'").withColumn("row_key", F.lit("S")).withColumn("osm_ids", F.array(F.lit("w77"))))
+    aff = affected_rows(g, spark.createDataFrame([("w77",)], "osm_key string"))
+    out = {(r["addr_type_id"], r["row_key"]): r for r in reset_dependents(g, aff).collect()}
+    assert (30, "S") in out and (35, "S") not in out
+    assert out[35, "H"]["street_id"] == "S" and not any(r["was_reset"] for r in out.values())
