@@ -41,6 +41,11 @@ BLOCK_CHARS = 4_000_000
 _CHUNK = 1 << 20
 
 
+# Letters and digits, and all bytes of characters beyond ASCII.
+_WORD = np.zeros(256, bool)
+_WORD[48:58] = _WORD[65:91] = _WORD[97:123] = _WORD[128:] = True
+
+
 def plain(column: pa.Array) -> pa.Array:
     """Lower case, white space as single spaces, null as empty."""
     text = pc.utf8_lower(pc.fill_null(column.cast(pa.large_string()), ""))
@@ -63,8 +68,39 @@ def budget(n: int, q: int, edits: float) -> int:
     return max(0, min(int(edits * n), (n - q) // q if n >= q else 0))
 
 
+def short_items(items: list[tuple[object, str]], q: int) -> dict[int, dict[int, list[tuple[object, bytes]]]]:
+    """Items shorter than a q-gram, by length and fingerprint."""
+    out: dict[int, dict[int, list[tuple[object, bytes]]]] = {}
+    for (i, _), text in zip(items, plain(pa.array([t for _, t in items], pa.string())).to_pylist(), strict=True):
+        data = text.strip().encode()
+        if 0 < len(data) < q:
+            mark = int(tb.Fingerprints(np.frombuffer(data, np.uint8)).windows(len(data))[0])
+            out.setdefault(len(data), {}).setdefault(mark, []).append((i, data))
+    return out
+
+
+def find_short(data: np.ndarray, offsets: np.ndarray, short: dict[int, dict[int, list[tuple[object, bytes]]]]) -> list[tuple[int, object, int, int]]:
+    """(text number, item id, start, end) of short items that stand in the texts unchanged and don't cut a word."""
+    out, letter = [], np.zeros(len(data) + 1, bool)
+    letter[:-1] = _WORD[data]
+    for size, wanted in short.items():
+        marks = np.array(list(wanted), np.uint64)
+        for at in range(0, len(data), _CHUNK):
+            start = at + np.flatnonzero(np.isin(tb.Fingerprints(data[at:at + _CHUNK + size - 1]).windows(size), marks))
+            text = np.searchsorted(offsets, start, side="right") - 1
+            first, last = start == offsets[text], start + size == offsets[text + 1]
+            whole = (start + size <= offsets[text + 1]) & (first | ~letter[start - 1] | ~letter[start]) & (
+                last | ~letter[start + size - 1] | ~letter[start + size])
+            for s, t in zip(start[whole].tolist(), text[whole].tolist(), strict=True):
+                found = data[s:s + size].tobytes()
+                mark = int(tb.Fingerprints(data[s:s + size]).windows(size)[0])
+                begin = s - int(offsets[t])
+                out += [(t, i, begin, begin + size) for i, item in wanted[mark] if item == found]
+    return out
+
+
 def build_index(items: list[tuple[object, str]], q: int) -> Index:
-    """Items shorter than a q-gram can't be searched for and are left out."""
+    """Items shorter than a q-gram are left to ``find_short``."""
     texts = plain(pa.array([t for _, t in items], pa.string()))
     texts = [(i, np.frombuffer(t.strip().encode(), np.uint8)) for (i, _), t in zip(items, texts.to_pylist(), strict=True)]
     texts = [(i, t) for i, t in texts if len(t) >= q]
@@ -160,7 +196,7 @@ def _band_matches(data, at, hit, grams, index, q, edits):
     return out
 
 
-def _search(index: Index, q: int, edits: float, id_type: pa.DataType):
+def _search(index: Index, short: dict, q: int, edits: float, id_type: pa.DataType):
     shortest = min((len(t) - q + 1 - q * budget(len(t), q, edits) for _, t in index.items), default=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,6 +204,8 @@ def _search(index: Index, q: int, edits: float, id_type: pa.DataType):
             ids, found = batch.column(0).to_pylist(), []
             data, off = tb.utf8(plain(batch.column(1)))
             for a, z in tb.runs(off, _CHUNK):
+                if short:
+                    found += [(ids[a + t], i, s, e, 0) for t, i, s, e in find_short(data[off[a]:off[z]], off[a:z + 1] - off[a], short)]
                 if z == a + 1 and off[z] - off[a] > _CHUNK:
                     found += [(ids[a], *m) for m in matches(data[off[a]:off[z]], index, q, edits)]
                     continue
@@ -192,6 +230,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
                             item_id: str = "item_id", item_text: str = "text", q: int = Q, edits: float = EDITS) -> DataFrame:
     """(id, item, start_byte, end_byte, edits): one row for each place in a document where an item occurs.
 
+    Items shorter than a q-gram have to stand there unchanged, as whole words.
     Positions are bytes of the lower-cased text with single spaces.  Null and
     empty texts match nothing; equal items each give their own rows.
     """
@@ -204,8 +243,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     out = None
     for b in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == b).toPandas()
-        index = build_index(list(block.itertuples(index=False, name=None)), q)
-        found = texts.mapInArrow(_search(index, q, edits, pa.int64()), f"id {kind}, item long, start long, end long, edits long")
+        rows = list(block.itertuples(index=False, name=None))
+        found = texts.mapInArrow(_search(build_index(rows, q), short_items(rows, q), q, edits, pa.int64()), f"id {kind}, item long, start long, end long, edits long")
         out = found if out is None else out.union(found)
     return out.toDF(id_col, item_id, "start_byte", "end_byte", "edits")
 

@@ -169,6 +169,29 @@ def test_bpe_of_repeated_rows(spark):
     assert sorted(got) == sorted([*texts, "ab ab cab"])
 
 
+def test_short_benchmark_items(spark):
+    """Items shorter than a q-gram are found as whole words, wherever they stand."""
+    texts = ["it took 42 KM.", "142 km", "42 kms", "42\n km", None, "", "é42 km", "so (42 km) it is, 42 km", "ja"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, "42 km"), (2, "Ja"), (3, " "), (4, prose(11, 30))], "item_id long, text string")
+    got = sorted((r["doc_id"], r["item_id"], r["start_byte"], r["end_byte"]) for r in decontaminate.find_benchmark_passages(docs, benchmark).collect())
+    assert got == [(0, 1, 8, 13), (3, 1, 0, 5), (7, 1, 4, 9), (7, 1, 18, 23), (8, 2, 0, 2)]
+
+
+def test_pipeline_keeps_clean_documents(spark, tmp_path):
+    """All stages over a few rows: bad quality, copies, a near copy and a benchmark passage go."""
+    import corpus_pipeline
+    passage = prose(31, 30)
+    texts = {1: BASE, 2: BASE + " ", 3: BASE.replace(" ", " x ", 2), 4: OTHER, 5: f"{prose(32, 80)} {passage} {prose(33, 80)}", 6: prose(34, 200), 7: None}
+    for name, rows, shape in (("documents", [(i, t, "s") for i, t in texts.items()], "doc_id long, text string, source string"),
+                              ("labels", [(i, 1, 0) for i in texts], "doc_id long, quality int, toxic int"),
+                              ("benchmark", [(1, passage)], "item_id long, text string")):
+        spark.createDataFrame(rows, shape).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert {4, 6} <= set(got) and 5 not in got and len({1, 2, 3} & set(got)) == 1
+    assert got[4]["decoded_sha256"] == hashlib.sha256(OTHER.encode()).hexdigest()
+
+
 @pytest.mark.parametrize("n", [1, 3, 6])
 def test_toxicity_with_few_labels(spark, docs, n):
     ids = [i for i in range(0, 3 * len(TEXTS), 3) if zlib.crc32(str(i).encode()) % 5][:n]
