@@ -59,6 +59,7 @@ class WordIds:
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = _tokenizer(vocabulary)
+        self.model = self.tokenizer.model  # asking for it is slow
         (self.mark,) = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         # Most vocabularies take a word of plain letters as one piece, which needs no splitting.
         self.direct = all(self._piece(w) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in ("a", "its", "zebra", "qwrtzp"))
@@ -70,7 +71,7 @@ class WordIds:
         self.start, self.size = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
 
     def _piece(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word)]
+        return [t.id for t in self.model.tokenize(word)]
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words: those of plain letters one by one, others together with a mark of one known id between them."""
@@ -108,10 +109,12 @@ class WordIds:
         first[offsets] = True
         cuts = np.flatnonzero(first)
         words = pa.LargeStringArray.from_buffers(max(0, len(cuts) - 1), pa.py_buffer(cuts), pa.py_buffer(plain)).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if new := [w for w in distinct if w not in self.number]:
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self.number.get, distinct))
+        if new := [w for w, n in zip(distinct, known, strict=True) if n is None]:
             self._learn(new)
-        numbers = np.fromiter((self.number[w] for w in distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+            known = [self.number[w] if n is None else n for w, n in zip(distinct, known, strict=True)]
+        numbers = np.array(known, np.int64)[words.indices.to_numpy()]
         size = self.size[numbers]
         ends = np.concatenate(([0], np.cumsum(size)))[np.searchsorted(cuts, offsets[1:])]
         return gather(self.ids, self.start[numbers], size), ends
