@@ -342,3 +342,19 @@ def ring_self_crossing(ring) -> Column:
 def distinct_points(line) -> Column:
     """Number of distinct points of a line."""
     return F.size(F.array_distinct(_c(line)))
+
+
+# Metres.
+EARTH_RADIUS = 6371000.0
+
+
+def half_chord(x1, y1, x2, y2) -> Column:
+    """Half the straight line between two places (degrees) through a sphere of radius 1."""
+    lat1, lat2 = F.radians(y1), F.radians(y2)
+    a = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin(F.radians(x2 - x1) / 2), 2)
+    return F.least(F.lit(1.0), F.sqrt(a))
+
+
+def great_circle(x1, y1, x2, y2) -> Column:
+    """Metres between two places given in degrees of longitude and latitude."""
+    return 2 * EARTH_RADIUS * F.asin(half_chord(x1, y1, x2, y2))

@@ -43,32 +43,31 @@ def valid_area(rings) -> F.Column:
 class Areas:
     """Area jobs over one snapshot; intermediate frames are built once."""
 
-    def __init__(self, snap: Snapshot, boundary_cache_path: str | None = None):
-        """``boundary_cache_path``: where the country and region cache is kept.
+    def __init__(self, snap: Snapshot, stored_boundaries: bool = False, countries: bool = True):
+        """``stored_boundaries``: take countries and regions from the boundary cache instead of deriving them.
 
-        A full build (no time window) with a path whose cache exists reloads
-        countries and regions from it instead of assembling their rings again.
+        ``countries=False`` leaves the country level out, as an extract of one
+        region needs.
         """
         self.s = snap
-        self.boundary_cache_path = boundary_cache_path
-
-    def _cached(self, type_id: int) -> DataFrame | None:
-        """Country (5) or region (10) rows of the boundary cache, in the shape of the area rows."""
-        from ..sources.store import exists
-        path = self.boundary_cache_path
-        if not path or not exists(self.s.spark, f"{path}/_SUCCESS"):
-            return None
-        c = self.s.spark.read.parquet(path).filter(F.col("addr_type_id") == type_id)
-        return c.select(
-            "osm_key", "name", F.lit(None).cast("string").alias("member_role"),
-            F.lit(None).cast("long").alias("node_id"), F.lit(None).cast("string").alias("postcode"),
-            "area", F.exists("rings", lambda r: G.ring_signed_area(r) < 0).alias("has_inner"), "rings",
-            valid_area("rings").alias("valid"))
-
-    def write_boundary_cache(self, path: str) -> DataFrame:
-        """Store the country and region rows at ``path`` and read them back."""
-        self.boundary_cache.write.mode("overwrite").parquet(path)
-        return self.s.spark.read.parquet(path)
+        self.stored_boundaries = stored_boundaries
+        self.with_countries = countries
+
+    @property
+    def variant(self) -> str:
+        """Ending of the names under which tables that depend on the boundaries' origin are stored."""
+        return ("_stored_boundaries" if self.stored_boundaries else "") + ("" if self.with_countries else "_no_countries")
+
+    def _reloaded(self, type_id: int) -> DataFrame:
+        """Country (5) or region (10) rows of the boundary cache, in the shape of the area rows.
+
+        A region's outer and inner rings are one area there, so it has one row, with the role 'outer'.
+        """
+        role = F.lit("outer" if type_id == 10 else None).cast("string")
+        return self.boundary_cache.filter(F.col("addr_type_id") == type_id).select(
+            "osm_key", "name", role.alias("member_role"), F.lit(None).cast("long").alias("node_id"),
+            F.lit(None).cast("string").alias("postcode"), "area",
+            F.exists("rings", lambda r: G.ring_signed_area(r) < 0).alias("has_inner"), "rings", "valid")
 
     # -- relation rings -------------------------------------------------
     def member_ways(self, relations: DataFrame, roles: list[str] | None) -> DataFrame:
@@ -110,9 +109,10 @@ class Areas:
     @cached_property
     def countries_full(self) -> DataFrame:
         """Country rows with their rings (outer with inner holes)."""
-        cached = self._cached(5)
-        if cached is not None:
-            return cached
+        rows = self._reloaded(5) if self.stored_boundaries else self._derived_countries()
+        return rows if self.with_countries else rows.filter(F.lit(False))
+
+    def _derived_countries(self) -> DataFrame:
         rels = self.admin_relations("2")
         outer = self.rings_by_role(rels, ["outer"]).filter(F.col("rings").isNotNull()).select(
             "relation_id", F.col("rings").alias("outer"), "valid")
@@ -145,8 +145,7 @@ class Areas:
 
     @cached_property
     def regions_full(self) -> DataFrame:
-        cached = self._cached(10)
-        return cached if cached is not None else self.level_by_role("4")
+        return self._reloaded(10) if self.stored_boundaries else self.level_by_role("4")
 
     @cached_property
     def districts_full(self) -> DataFrame:
@@ -154,6 +153,10 @@ class Areas:
 
     @cached_property
     def boundary_cache(self) -> DataFrame:
+        """Country and region rows, stored with the snapshot on first use."""
+        return self.s.stored("boundary_cache", self._build_boundary_cache)
+
+    def _build_boundary_cache(self) -> DataFrame:
         rels = self.s.relations.filter(TG.is_admin("2") | TG.is_admin("4"))
         r = self.rings_together(rels, ["outer", "inner"]).filter(F.col("rings").isNotNull())
         j = r.join(rels.select(F.col("id").alias("relation_id"), "tags"), "relation_id")
@@ -163,7 +166,7 @@ class Areas:
             F.when(country, 5).otherwise(10).alias("addr_type_id"),
             osm_key("r", "relation_id").alias("osm_key"), TG.short_name().alias("name"),
             F.when(country, TG.short_name()).alias("full_name"),
-            G.area("rings").alias("area"), "n_rings", "rings")
+            G.area("rings").alias("area"), "n_rings", "rings", "valid")
 
     @cached_property
     def area_holes(self) -> DataFrame:
@@ -298,9 +301,7 @@ def ring_validity_query(spark, data_dir):
 
 def boundary_cache_query(spark, data_dir):
     """Country and region rows stored once for reuse by full builds."""
-    from .state import state_path
-    return areas_for(spark, data_dir).write_boundary_cache(
-        state_path(spark, data_dir, "boundary_cache")).drop("rings")
+    return areas_for(spark, data_dir).boundary_cache.drop("rings", "valid")
 
 
 def countries_query(spark, data_dir):

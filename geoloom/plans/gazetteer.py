@@ -246,9 +246,9 @@ class Gazetteer:
                            F.col("b.pa_name").alias("name"), F.col("b.pa_full").alias("full_name"))
 
 
-def gazetteer_for(spark, data_dir, boundary_cache: str | None = None) -> Gazetteer:
-    """Gazetteer jobs over the tables of ``data_dir``; ``boundary_cache`` names a country/region cache."""
-    return Gazetteer(Hierarchy(Addresses(Areas(StoredSnapshot(load(spark, data_dir)), boundary_cache))))
+def gazetteer_for(spark, data_dir, stored_boundaries: bool = False, countries: bool = True) -> Gazetteer:
+    """Gazetteer jobs over the tables of ``data_dir`` (see ``Areas`` for the two switches)."""
+    return Gazetteer(Hierarchy(Addresses(Areas(StoredSnapshot(load(spark, data_dir)), stored_boundaries, countries))))
 
 
 def streets_merged_query(spark, data_dir):
@@ -308,3 +308,9 @@ def build_gazetteer_query(spark, data_dir):
     """Full address build, published to the shared folder."""
     g = gazetteer_for(spark, data_dir)
     return g.publish(work_path(spark, "gazetteer")).withColumn("addr_type_id", F.col("addr_type_id").cast("int")).select(*GAZETTEER_COLUMNS)
+
+
+def regional_gazetteer_query(spark, data_dir):
+    """Address build for an extract of one region: no country level, regions reloaded from the boundary cache."""
+    g = gazetteer_for(spark, data_dir, stored_boundaries=True, countries=False)
+    return g.named.select("addr_type_id", "row_key", "region_id", "district_id", "city_id", "village_id", "full_name")

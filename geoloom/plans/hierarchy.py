@@ -64,8 +64,8 @@ class Hierarchy:
         return self._shared("upper_rows", self._build_upper_rows)
 
     def _shared(self, name: str, build) -> DataFrame:
-        """A table of upper levels, kept with the snapshot unless boundaries come from elsewhere."""
-        return cut(build()) if self.a.boundary_cache_path else self.s.stored(name, build)
+        """A table of upper levels, kept with the snapshot."""
+        return self.s.stored(name + self.a.variant, build)
 
     def _build_upper_rows(self) -> DataFrame:
         a = self.a
