@@ -98,6 +98,11 @@ def index_name_expr() -> Column:
     return F.when(name_filter(), F.replace(text, F.lit("-"), F.lit("ъ")))
 
 
+def street_group() -> Column:
+    """Key of the street that a row of GROUP_COLS belongs to."""
+    return F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("\u0000")) for c in GROUP_COLS]), 256)
+
+
 class Gazetteer:
     """Street, naming and publication jobs over one snapshot."""
 
@@ -115,17 +120,21 @@ class Gazetteer:
     @cached_property
     def streets_merged(self) -> DataFrame:
         """One row per settlement chain, street text and postcode, with the street's merged lines."""
-        gid = F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("\u0000")) for c in GROUP_COLS]), 256)
-        segs = self.segments.withColumn("group_id", gid).withColumnRenamed("osm_key", "seg")
+        return self.h.shared("streets_merged", self._build_streets)
+
+    def _build_streets(self) -> DataFrame:
+        return self._merge(self.segments.withColumn("group_id", street_group()).withColumnRenamed("osm_key", "seg"))
+
+    def _merge(self, segs: DataFrame) -> DataFrame:
+        """Streets from the segments ``seg`` of each ``group_id``."""
         agg = segs.groupBy("group_id", *GROUP_COLS).agg(
             F.array_sort(F.collect_list("seg")).alias("osm_ids"),
             F.count(F.lit(1)).cast("int").alias("n_segments"),
             F.sum(G.line_length("points")).alias("length"))
         parts = merge_lines(segs).groupBy("group_id").agg(F.array_sort(F.collect_list("points")).alias("lines"))
-        out = agg.join(parts, "group_id").select(
+        return agg.join(parts, "group_id").select(
             *GROUP_COLS, "osm_ids", F.col("osm_ids")[0].alias("street_key"), "n_segments",
             F.size("lines").alias("n_parts"), "length", "lines")
-        return cut(out)
 
     @cached_property
     def street_centroids(self) -> DataFrame:

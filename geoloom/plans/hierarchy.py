@@ -61,10 +61,10 @@ class Hierarchy:
         node_id, name, postcode, x, y (node rows), rings (area rows), area,
         valid (area rows: valid area; node rows: true).
         """
-        return self._shared("upper_rows", self._build_upper_rows)
+        return self.shared("upper_rows", self._build_upper_rows)
 
-    def _shared(self, name: str, build) -> DataFrame:
-        """A table of upper levels, kept with the snapshot."""
+    def shared(self, name: str, build) -> DataFrame:
+        """A table kept with the snapshot."""
         return self.s.stored(name + self.a.variant, build)
 
     def _build_upper_rows(self) -> DataFrame:
@@ -135,7 +135,7 @@ class Hierarchy:
     @cached_property
     def admin_chains(self) -> DataFrame:
         """row_key, addr_type_id and the five chain columns of every upper row."""
-        return self._shared("admin_chains", self._build_admin_chains)
+        return self.shared("admin_chains", self._build_admin_chains)
 
     def _build_admin_chains(self) -> DataFrame:
         rows = self.upper_rows
@@ -186,21 +186,20 @@ class Hierarchy:
         win = self._winners(pairs, key, [25, 20])
         out = children.select(key).join(win, key, "left")
         out = out.join(pc[25], "p25", "left").join(pc[20], "p20", "left")
-        return cut(_resolve(out, [25, 20]).select(
-            key, "village_id", "city_id", "district_id", "region_id", "country_id"))
+        return _resolve(out, [25, 20]).select(key, "village_id", "city_id", "district_id", "region_id", "country_id")
 
     @cached_property
     def house_chains(self) -> DataFrame:
         h = self.ad.houses
-        return self._settlement_chain(h.select("house_key", "x", "y", "pts", "rings"), "house_key",
-                                      F.col("x").isNotNull(), F.col("pts"))
+        return self.shared("house_chains", lambda: self._settlement_chain(
+            h.select("house_key", "x", "y", "pts", "rings"), "house_key", F.col("x").isNotNull(), F.col("pts")))
 
     @cached_property
     def segment_chains(self) -> DataFrame:
         seg = self.ad.street_segments.select("osm_key", F.lit(None).cast("double").alias("x"),
                                              F.lit(None).cast("double").alias("y"), "points",
                                              F.lit(None).cast(_NO_RINGS).alias("rings"))
-        return self._settlement_chain(seg, "osm_key", F.lit(False), F.col("points"))
+        return self.shared("segment_chains", lambda: self._settlement_chain(seg, "osm_key", F.lit(False), F.col("points")))
 
     # -- skewed point-in-area jobs -----------------------------------------
     def _settlement_areas(self, cities: bool, villages: bool) -> DataFrame:
