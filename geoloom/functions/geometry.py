@@ -352,7 +352,7 @@ def half_chord(x1, y1, x2, y2) -> Column:
     """Half the straight line between two places (degrees) through a sphere of radius 1."""
     lat1, lat2 = F.radians(y1), F.radians(y2)
     a = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin(F.radians(x2 - x1) / 2), 2)
-    return F.least(F.lit(1.0), F.sqrt(a))
+    return F.when(a > 1, F.lit(1.0)).otherwise(F.sqrt(a))
 
 
 def great_circle(x1, y1, x2, y2) -> Column:

@@ -33,8 +33,8 @@ def write_map(spark, folder, points, lines, relations, requests=()):
     return folder
 
 
-def town_map(spark, folder):
-    """A country with a hole, a region, a city with two streets and three houses, and a village."""
+def town_parts():
+    """Points, lines and relations of a country with a hole, a region, a city with two streets and three houses, and a village."""
     street = {"highway": "residential", "name": "Садовая"}
     lines = {
         1: (box(0, 0, 10, 10), {}), 2: (box(8, 8, 9, 9), {}), 5: (box(20, 20, 21, 21), {}), 3: (box(1, 1, 7, 7), {}), 4: (box(2, 2, 6, 6), {}),
@@ -45,12 +45,17 @@ def town_map(spark, folder):
         21: ([(5, 5), (5.2, 5), (5.2, 5.2)], {"building": "yes", "addr:street": "Лесная", "addr:housenumber": "9"}),
     }
     boundary = {"type": "boundary", "boundary": "administrative"}
-    return write_map(
-        spark, folder,
+    return (
         {50: (3, 3, {"place": "city", "name": "Новый"}), 60: (3.2, 4.1, {"addr:street": "Садовая", "addr:housenumber": "5"}),
          70: (6.5, 6.5, {"place": "village", "name": "Село"})},
         lines,
         {1: ({**boundary, "admin_level": "2", "name": "Страна"}, [("W", 1, "outer"), ("W", 2, "inner"), ("W", 5, "inner")]),
          2: ({**boundary, "admin_level": "4", "name": "Область"}, [("W", 3, "outer")]),
-         3: ({"type": "multipolygon", "place": "city", "name": "Новый"}, [("W", 4, "outer")])},
+         3: ({"type": "multipolygon", "place": "city", "name": "Новый"}, [("W", 4, "outer")])})
+
+
+def town_map(spark, folder):
+    """The town of ``town_parts`` with three search requests."""
+    return write_map(
+        spark, folder, *town_parts(),
         [("садовая 5", None, None), (None, 3.0, 5.0), ("новый", None, None)])

@@ -77,6 +77,15 @@ def test_reverse_geocoding_reads_no_houses(spark, town):
     assert "houses" not in g.ad.__dict__ and "streets_merged" not in g.__dict__
 
 
+def test_regional_build_has_no_countries(spark, town):
+    region = "10|r2|outer|"
+    got = {r["row_key"]: tuple(r)[2:] for r in gazetteer.regional_gazetteer_query(spark, town).collect()}
+    assert COUNTRY not in got and len(got) == 8
+    assert got[region] == (region, None, None, None, "Область")
+    assert got[VILLAGE] == (region, None, None, VILLAGE, "Область, Село")
+    assert got["w20"] == (region, None, CITY, None, "Область, город Новый, Садовая, дом 7 корпус 2")
+
+
 def test_stored_tables_follow_their_sources(spark):
     folder = town_map(spark, tempfile.mkdtemp(prefix="small-map-"))
     first = gazetteer.gazetteer_for(spark, folder).h.s
