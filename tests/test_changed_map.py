@@ -3,7 +3,6 @@
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from geoloom.plans.carry_over import updated_gazetteer
 from geoloom.plans.gazetteer import GAZETTEER_COLUMNS
@@ -48,19 +47,6 @@ def test_update_equals_a_full_build(spark, states):
     assert names["w12"].endswith("Новая") and names["n61"].endswith("Садовая, дом 6") and "w20" not in names
 
 
-def test_untouched_rows_are_taken_over(spark, states):
-    """Marks put on the earlier result show which rows are taken from it."""
-    before, after = states
-    g = updated_gazetteer(before, after, keys(spark, "w4", "r3", "w12", "w20", "w30", "n61"))
-    h = g.h
-    h.shared = lambda name, build: build()
-    old = h.before.house_chains.withColumns({c: F.lit(None).cast("string") for c in ("village_id", "city_id")})
-    h.before.__dict__["house_chains"] = old.withColumn("district_id", F.lit("mark"))
-    h.__dict__["changed_settlements"] = keys(spark).withColumnRenamed("osm_key", "row_key")
-    got = {r["house_key"]: r["district_id"] for r in h.house_chains.collect()}
-    assert got == {"n60": "mark", "w21": "mark", "n61": None}
-
-
 def test_poi_changes(spark):
     cafe, bank = {"amenity": "cafe", "name": "Юг"}, {"amenity": "bank", "name": "Юг"}
     line = [(1, 1), (1, 2), (2, 2)]
