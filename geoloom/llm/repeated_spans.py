@@ -12,12 +12,14 @@ dealt into buckets, and each bucket is sorted on its own.
 * Short grams that are very common in a sample of the texts (a line that many
   documents share) are chosen last, so they don't draw a large part of the
   corpus into one bucket.  The sample only steers where suffixes meet.
-* Long ties: a difference cover is a set of residues such that any two
-  positions have a common small shift that takes both into the cover.  In each
-  bucket only the suffixes at cover positions are ranked first.  Two suffixes
-  that agree for ``length`` bytes have equal ranks at their common shift, so a
-  suffix without an equal rank nearby has no long tie and is dropped.  Those
-  that are left are sorted by the fingerprint of their first ``length`` bytes.
+* Order: in each bucket the suffixes are sorted by their first bytes.  Long ties
+  are decided by a difference cover, a set of residues such that any two
+  positions have a common small shift that takes both into the cover.  The
+  suffixes at cover positions are ranked first, by doubling the depth of the
+  comparison, so two suffixes with equal first bytes compare by two ranks, however
+  long their common text is.
+* Suffixes that agree for ``length`` bytes are then neighbours, and neighbours
+  are compared byte by byte.
 
 The memory of a task follows the size of a bucket, not of the corpus.
 """
@@ -25,7 +27,7 @@ The memory of a task follows the size of a bucket, not of the corpus.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +58,12 @@ def difference_cover(r: int) -> tuple[int, np.ndarray]:
     return 24 * r * r + 36 * r + 13, np.concatenate(([0], np.cumsum(steps)))
 
 
+PERIOD, COVER = difference_cover(0)
+# The smallest shift that takes two residues into the cover.
+_SHIFTS = np.array([[next(s for s in range(PERIOD) if (i + s) % PERIOD in COVER and (j + s) % PERIOD in COVER)
+                     for j in range(PERIOD)] for i in range(PERIOD)])
+
+
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every ``width`` consecutive values, by running minima over blocks."""
     n = len(x) - width + 1
@@ -139,43 +147,100 @@ def _deal(common: np.ndarray, buckets: int, length: int):
     return run
 
 
+def _refine(order: np.ndarray, head: np.ndarray, key: Callable[[np.ndarray], np.ndarray]) -> None:
+    """Sort the items of each group by ``key`` (32 bits), in place; ``head`` marks the first item of every group."""
+    tied = np.flatnonzero(~(head & np.append(head[1:], True)))
+    if len(tied):
+        items = order[tied]
+        joint = np.cumsum(head[tied]).astype(np.uint64) << np.uint64(32) | key(items).astype(np.uint64)
+        by = np.argsort(joint)
+        order[tied], joint = items[by], joint[by]
+        head[tied[1:]] |= joint[1:] != joint[:-1]
+
+
+def _by_first_word(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``starts`` in the order of their first 8 bytes, and where each group of equal ones begins."""
+    first = words[starts]
+    order = np.argsort(first)
+    first = first[order]
+    return order, np.concatenate((np.ones(min(1, len(first)), bool), first[1:] != first[:-1]))
+
+
+def _cover_ranks(words: np.ndarray, end: int, length: int) -> np.ndarray:
+    """By position before ``end``: the rank of the suffix there among those at cover positions, to a depth of ``length`` or more."""
+    cover = (np.arange(-(-end // PERIOD))[:, None] * PERIOD + COVER).ravel()
+    order, head = _by_first_word(words, cover)
+    for at in (8, 12):
+        _refine(order, head, lambda i, at=at: words[cover[i] + at] >> np.uint64(32))
+    depth, periods = 16, 1
+    rank = np.empty(len(cover), np.int32)
+    rank[order] = np.cumsum(head)
+    while depth < length and not head.all():
+        _refine(order, head, lambda i, ahead=periods * len(COVER): rank[np.minimum(i + ahead, len(rank) - 1)])
+        rank[order] = np.cumsum(head)
+        depth, periods = depth + periods * PERIOD, 2 * periods
+    ranks = np.zeros(cover[-1] + 1, np.int32)
+    ranks[cover] = rank
+    return ranks
+
+
+def sort_suffixes(words: np.ndarray, starts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``starts`` in the order of their suffixes, and which of them have a long tie with the one before.
+
+    Groups with equal first bytes are split in three around a suffix of their
+    own, all groups at once, where two suffixes compare by their ranks at a
+    common shift.
+    """
+    order, head = _by_first_word(words, starts)
+    _refine(order, head, lambda i: words[starts[i] + 8] >> np.uint64(32))
+    order = starts[order]
+    tie = np.zeros(len(order), bool)
+    at = np.flatnonzero(~(head & np.append(head[1:], True)))
+    while len(at):
+        items, first = order[at], np.flatnonzero(head[at])
+        sizes = np.diff(np.append(first, len(at)))
+        pivots = np.repeat(items[first + sizes // 2], sizes)
+        shift = _SHIFTS[items % PERIOD, pivots % PERIOD]
+        mine, other = ranks[items + shift], ranks[pivots + shift]
+        part = np.repeat(np.arange(0, 3 * len(first), 3), sizes) + (mine >= other) + (mine > other)
+        by = np.argsort(part)
+        order[at], part = items[by], part[by]
+        head[at[1:]] |= part[1:] != part[:-1]
+        begins, equal = head[at], part % 3 == 1
+        tie[at[equal & ~begins]] = True
+        at = at[~equal & ~(begins & np.append(begins[1:], True))]
+    return order, tie
+
+
+def suffix_order(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The valid positions in the order of their suffixes (to ``length`` bytes at least), and which agree that far with the one before."""
+    if length < 16:
+        raise ValueError("length must be at least 16")
+    # The 8 bytes from each position as one number; the text ends in zeros, beyond what a valid suffix is compared by.
+    words = np.concatenate((data, np.zeros(2 * length + 64, np.uint8))).astype(np.uint64)
+    for width in (1, 2, 4):
+        words[:-width] = words[:-width] << np.uint64(8 * width) | words[width:]
+    order, tie = sort_suffixes(words, np.flatnonzero(valid), _cover_ranks(words, len(data) + length + 16, length))
+    # Neighbours without a long tie may still agree for ``length`` bytes; unrelated texts mostly differ in the last of them.
+    left = np.flatnonzero(~tie[1:])
+    for at in (length - 8, *range(0, length - 8, 8)):
+        left = left[words[order[left] + at] == words[order[left + 1] + at]]
+    tie[left + 1] = True
+    return order, tie
+
+
 def repeated_starts(data: np.ndarray, valid: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
     """Which valid positions start a string of ``length`` bytes that starts at another position too?
 
     ``copies`` marks positions whose text stands for several places.
     """
-    period, residues = difference_cover(2)
-    depth = length - period + 1
-    if depth < 1:
-        raise ValueError(f"length must be at least {period}")
-    prints = tb.Fingerprints(data)
-    in_cover = np.zeros(period, bool)
-    in_cover[residues] = True
-    cover = np.flatnonzero(np.resize(in_cover, len(data) - depth + 1))
-    ranks = prints.spans(cover, cover + depth)
-    tied = np.zeros(len(data) + 1, np.int32)
-    tied[cover + 1] = _repeated(ranks)
-    np.cumsum(tied, out=tied)
-    near = np.zeros(len(valid), bool)
-    near[:-period] = tied[period:-1] > tied[:-1 - period]
-    left = np.flatnonzero(valid & near & ~copies)
-    also = np.flatnonzero(valid & near & copies)  # known to repeat; others may equal them
-    full = prints.spans(np.concatenate((left, also)), np.concatenate((left, also)) + length)
+    order, tie = suffix_order(data, valid, length)
     out = valid & copies
-    out[left] = _repeated(full)[:len(left)]
+    out[order[tie]] = True
+    out[order[:-1][tie[1:]]] = True
     return out
 
 
-def _repeated(values: np.ndarray) -> np.ndarray:
-    """Which values occur at least twice?"""
-    ordered = np.sort(values)
-    twice = ordered[1:][ordered[1:] == ordered[:-1]]
-    if not len(twice):
-        return np.zeros(len(values), bool)
-    at = np.searchsorted(twice, values)
-    return twice[np.minimum(at, len(twice) - 1)] == values
-
-
 def _sort_bucket(length: int):
     def run(group: pa.Table) -> pa.Table:
         """The places of one bucket where repeated strings lie."""

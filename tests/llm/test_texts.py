@@ -6,6 +6,7 @@ import random
 import re
 import unicodedata
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -107,11 +108,26 @@ def test_components(spark):
 
 
 def test_difference_cover():
-    for r in (1, 2, 3):
+    for r in (0, 1, 2, 3):
         period, residues = repeated_spans.difference_cover(r)
         assert len(set(np.subtract.outer(residues, residues).ravel() % period)) == period
 
 
+@pytest.mark.parametrize("unit", [b"", b"a", b"ab", b"abcabd", b"\0"])
+def test_suffixes_of_a_bucket_are_sorted(unit):
+    rng = np.random.default_rng(len(unit))
+    part = bytes(rng.integers(97, 100, 700, dtype=np.uint8))
+    text = part + unit * 300 + b"x" + part[100:600] + unit * 200 + part[:450]
+    data, length = np.frombuffer(text, np.uint8), 100
+    valid = np.arange(len(data)) <= len(data) - length
+    seen = Counter(text[i:i + length] for i in np.flatnonzero(valid))
+    got = repeated_spans.repeated_starts(data, valid, np.zeros(len(data), bool), length)
+    assert got.tolist() == [bool(v) and seen[text[i:i + length]] > 1 for i, v in enumerate(valid)]
+    order, _ = repeated_spans.suffix_order(data, valid, length)
+    firsts = [text[i:i + length] for i in order]
+    assert firsts == sorted(firsts)
+
+
 def test_repeated_spans(docs, none):
     data, seen = [(t or "").encode() for t in TEXTS], {}
     for i, d in enumerate(data):
