@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoloom.functions import geometry as G
+from geoloom.operators import assemble
 from geoloom.operators.assemble import assemble_rings, stitch
 from geoloom.operators.spatial_join import covering, line_child, parent_frame, point_child
 
@@ -216,3 +217,21 @@ def test_areas_are_covered_ring_by_ring(spark):
                      kind="line")
     got = {(r["pa_key"], r["name"]) for r in pairs.select("pa_key", "name").collect()}
     assert got == {("u", "both_arms"), ("holed", "same_hole"), ("holed", "line_around_hole")}
+
+
+def test_a_long_boundary_is_compared_with_itself_in_few_steps(monkeypatch):
+    compared = []
+    touch = assemble._segments_touch
+
+    def counted(a, b, c, d):
+        compared.append(len(a))
+        return touch(a, b, c, d)
+
+    monkeypatch.setattr(assemble, "_segments_touch", counted)
+    turn = np.linspace(0, 2 * np.pi, 20_000, endpoint=False)
+    far = 1 + 1e-5 * np.random.default_rng(5).normal(size=len(turn)).cumsum()
+    border = np.c_[np.cos(turn) * far, np.sin(turn) * far]
+    assert assemble.ring_is_simple(np.vstack([border, border[:1]]))
+    assert sum(compared) < 20 * len(border)
+    border[[100, 15_000]] = border[[15_000, 100]]
+    assert not assemble.ring_is_simple(np.vstack([border, border[:1]]))
