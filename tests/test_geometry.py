@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoloom.functions import geometry as G
-from geoloom.operators import assemble
+from geoloom.operators import assemble, spatial_join
 from geoloom.operators.assemble import assemble_rings, stitch
 from geoloom.operators.spatial_join import covering, line_child, parent_frame, point_child
 
@@ -235,3 +235,34 @@ def test_a_long_boundary_is_compared_with_itself_in_few_steps(monkeypatch):
     assert sum(compared) < 20 * len(border)
     border[[100, 15_000]] = border[[15_000, 100]]
     assert not assemble.ring_is_simple(np.vstack([border, border[:1]]))
+
+
+def _shapes(seed: int, n: int, size: int) -> list:
+    """Boxes with steps in their sides on a small grid, some with a hole, so that many borders touch."""
+    rnd = random.Random(seed)
+    out = []
+    for k in range(n):
+        x, y, w, h = rnd.randrange(12), rnd.randrange(12), rnd.randrange(2, size), rnd.randrange(2, size)
+        rings = [ring((x, y), (x + w / 2, y), (x + w / 2, y + 0.5), (x + w, y + 0.5), (x + w, y + h), (x, y + h))]
+        if w > 3 and h > 3 and k % 2:
+            rings.append(list(reversed(ring((x + 1, y + 1), (x + 2, y + 1), (x + 2, y + 2), (x + 1, y + 2)))))
+        out.append((k, rings))
+    return out
+
+
+@pytest.mark.parametrize("large", [0, 7])
+def test_parents_cut_into_bands_cover_the_same(spark, monkeypatch, large):
+    areas = T.StructType([T.StructField("key", T.IntegerType()), T.StructField("rings", RINGS)])
+    par = parent_frame(spark.createDataFrame(_shapes(1, 40, 9), areas), F.col("key"), F.col("rings")).drop("rings", "key")
+    open_lines = [(100 + k, [r[0][:3]]) for k, r in _shapes(3, 40, 5)]
+    kids = spark.createDataFrame(_shapes(2, 60, 5) + open_lines, areas).withColumn("area", F.col("key") < 100)
+    shapes = line_child(kids.withColumnRenamed("rings", "lines"), "lines", "area").drop("lines", "area")
+    grid = point_child(spark.range(40 * 40).select("id", (F.col("id") % 40 / 2.0).alias("x"), (F.floor(F.col("id") / 40) / 2.0).alias("y")))
+
+    def found():
+        return (sorted(tuple(r) for r in covering(shapes, par, kind="line").select("key", "pa_key").collect()),
+                sorted(tuple(r) for r in covering(grid, par, kind="point").select("id", "pa_key").collect()))
+
+    whole = found()
+    monkeypatch.setattr(spatial_join, "LARGE_PARENT", large)
+    assert len(whole[0]) > 100 and found() == whole
