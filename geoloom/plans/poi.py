@@ -144,7 +144,8 @@ class Poi:
     def classified(self) -> DataFrame:
         """One row per (entity, class) with the entity's tags and geometry."""
         e = self.entities.withColumn("_classes", self.cfg.classes_expr())
-        return e.filter(F.size("_classes") > 0).select("*", F.explode("_classes").alias("class")).drop("_classes")
+        # Kept, since positions, contacts, attributes and addresses all start from these few rows.
+        return cut(e.filter(F.size("_classes") > 0).select("*", F.explode("_classes").alias("class")).drop("_classes"))
 
     @cached_property
     def poi_classes(self) -> DataFrame:
