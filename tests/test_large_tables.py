@@ -41,3 +41,9 @@ def test_only_repeated_entities_are_compared(spark):
     got = latest_entities(spark.createDataFrame(rows, "id long, version int, name string"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, 2, "b"), (2, 5, "c"), (3, 1, "d"), (None, 2, "f")], key=str)
     assert "BroadcastHashJoin" in plan(got) and "SortMergeJoin" not in plan(got)
+
+
+def test_members_of_street_groups_are_looked_up(shops):
+    houses = addresses.Addresses(addresses.Areas(Snapshot(shops))).associated_street_houses
+    assert [tuple(r)[:4] for r in houses.collect()] == [("r1", "n3", "Садовая", "дом 5")]
+    assert "SortMergeJoin [member_type" not in plan(houses)
