@@ -43,6 +43,14 @@ def test_only_repeated_entities_are_compared(spark):
     assert "BroadcastHashJoin" in plan(got) and "SortMergeJoin" not in plan(got)
 
 
+def test_pois_are_described_where_they_are(shops):
+    poi = Poi(Snapshot(shops), OneCatalog())
+    assert sorted((r["osm_key"], r["cx"], r["cy"]) for r in poi.positions.collect()) == [("n1", 1, 2), ("n2", 3, 4)]
+    assert sorted((r["osm_key"], r["phone"]) for r in poi.contacts.collect()) == [("n1", "1"), ("n2", None)]
+    assert poi.poi_classes.count() == 3
+    assert "Exchange" not in plan(poi.contacts) + plan(poi.positions)
+
+
 def test_members_of_street_groups_are_looked_up(shops):
     houses = addresses.Addresses(addresses.Areas(Snapshot(shops))).associated_street_houses
     assert [tuple(r)[:4] for r in houses.collect()] == [("r1", "n3", "Садовая", "дом 5")]
