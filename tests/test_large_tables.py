@@ -55,3 +55,11 @@ def test_members_of_street_groups_are_looked_up(shops):
     houses = addresses.Addresses(addresses.Areas(Snapshot(shops))).associated_street_houses
     assert [tuple(r)[:4] for r in houses.collect()] == [("r1", "n3", "Садовая", "дом 5")]
     assert "SortMergeJoin [member_type" not in plan(houses)
+
+
+def test_many_lines_are_merged_at_once(spark):
+    segments = [(g, f"{g}-{i}", [(float(i), float(g)), (i + 1.0, float(g))]) for g in range(300) for i in range(3)]
+    df = spark.createDataFrame(segments, "group_id int, seg string, points array<struct<x:double,y:double>>")
+    merged = merge_lines(df)
+    assert {r["group_id"]: [p["x"] for p in r["points"]] for r in merged.collect()} == {g: [0, 1, 2, 3] for g in range(300)}
+    assert "FlatMapGroupsInPandas" not in plan(merged)
