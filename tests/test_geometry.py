@@ -266,3 +266,12 @@ def test_parents_cut_into_bands_cover_the_same(spark, monkeypatch, large):
     whole = found()
     monkeypatch.setattr(spatial_join, "LARGE_PARENT", large)
     assert len(whole[0]) > 100 and found() == whole
+
+
+def test_centroids_take_each_sum_once(spark):
+    square = [(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 2.0), (0.0, 0.0)]
+    df = spark.createDataFrame([([square], square)], "rings array<array<struct<x:double,y:double>>>, line array<struct<x:double,y:double>>")
+    out = df.select(G.area_centroid("rings").alias("a"), G.line_centroid("line").alias("l"))
+    assert [tuple(v) for v in out.first()] == [(1, 1), (1, 1)]
+    # One for the rings, one for the edges of each; one for the line, two for the mean of a line without length.
+    assert out._jdf.queryExecution().analyzed().toString().split("\n")[0].count("aggregate(") == 5
