@@ -1,11 +1,14 @@
 """Jobs leave the many rows of large tables where they are and move only the few that have to meet."""
 
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 
 from geoloom.operators.merge_lines import merge_lines
 from geoloom.plans import addresses
+from geoloom.plans.gazetteer import Gazetteer
+from geoloom.plans.hierarchy import CHAIN
 from geoloom.plans.poi import Poi
 from geoloom.sources.entities import Snapshot, latest_entities
 from geoloom.sources.tables import load
@@ -63,3 +66,28 @@ def test_many_lines_are_merged_at_once(spark):
     merged = merge_lines(df)
     assert {r["group_id"]: [p["x"] for p in r["points"]] for r in merged.collect()} == {g: [0, 1, 2, 3] for g in range(300)}
     assert "FlatMapGroupsInPandas" not in plan(merged)
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Every table counts as too large to be broadcast without being asked for."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def one_country(spark, **more):
+    """A made-up hierarchy of a country and a city."""
+    upper = spark.createDataFrame([("c", 5, "Россия"), ("t", 20, "Тверь")], "row_key string, addr_type_id int, name string")
+    return SimpleNamespace(ad=None, s=SimpleNamespace(spark=spark), upper_rows=upper, **more)
+
+
+def test_level_names_are_looked_up_where_the_rows_are(spark, no_small_tables):
+    rows = spark.createDataFrame([("a", "c", None, None, "t", None), ("b", "c", None, None, None, None)],
+                                 "row_key string, " + ", ".join(f"{c} string" for c in CHAIN))
+    named = Gazetteer(one_country(spark))._with_level_names(rows)
+    assert sorted((r["row_key"], r["country"], r["city"], r["village"]) for r in named.collect()) == [
+        ("a", "Россия", "Тверь", None), ("b", "Россия", None, None)]
+    assert "SortMergeJoin" not in plan(named)
