@@ -91,3 +91,9 @@ def test_level_names_are_looked_up_where_the_rows_are(spark, no_small_tables):
     assert sorted((r["row_key"], r["country"], r["city"], r["village"]) for r in named.collect()) == [
         ("a", "Россия", "Тверь", None), ("b", "Россия", None, None)]
     assert "SortMergeJoin" not in plan(named)
+
+
+def test_gazetteer_rows_and_positions_are_kept_with_the_snapshot(spark):
+    kept = []
+    gazetteer = Gazetteer(one_country(spark, shared=lambda name, build: kept.append(name)))
+    assert (gazetteer.rows, gazetteer.positions, kept) == (None, None, ["gazetteer_rows", "positions"])
