@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from geoloom.operators.merge_lines import merge_lines
-from geoloom.plans import addresses
+from geoloom.plans import addresses, updates
 from geoloom.plans.gazetteer import Gazetteer
 from geoloom.plans.hierarchy import CHAIN
 from geoloom.plans.poi import Poi
@@ -97,3 +97,12 @@ def test_gazetteer_rows_and_positions_are_kept_with_the_snapshot(spark):
     kept = []
     gazetteer = Gazetteer(one_country(spark, shared=lambda name, build: kept.append(name)))
     assert (gazetteer.rows, gazetteer.positions, kept) == (None, None, ["gazetteer_rows", "positions"])
+
+
+def test_affected_rows_are_found_once(spark):
+    links = ", ".join(f"{c} string" for c in updates.LINKS)
+    rows = spark.createDataFrame([(20, "t", *"c" * 6), (35, "h", "c", None, None, "t", None, None)], f"addr_type_id int, row_key string, {links}")
+    affected = spark.createDataFrame([(20, "t"), (20, "t")], "addr_type_id int, row_key string").distinct()
+    reset = updates.reset_dependents(rows, affected)
+    assert [(r["row_key"], r["country_id"], r["city_id"], r["was_reset"]) for r in reset.collect()] == [("h", "c", None, True)]
+    assert "HashAggregate" not in plan(reset)
