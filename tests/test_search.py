@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
 from geoloom.plans import search as module
-from geoloom.plans.search import SearchIndex, build_index, search, text_search_query
+from geoloom.plans.search import SearchIndex, asked_terms, build_index, questions, search, text_search_query
 from geoloom.sources.tables import SCHEMAS
 
 COLUMNS = "doc_id string, index_name string, addr_type string, addr_type_id int, display_name string, name string, lat double, lon double"
@@ -39,6 +39,14 @@ def test_a_match_holds_every_word(spark):
     assert {k: sorted(v) for k, v in got.items()} == {0: ["b"], 1: [], 2: ["a", "b"]}
 
 
+def test_equal_questions_are_answered_once(spark):
+    texts = ["улица Мира", "  МИРА улица ", "мира", "улица мира улица"]
+    requests = spark.createDataFrame(list(enumerate(texts)), "request_id long, text string")
+    assert {r["question"]: r["asked"] for r in asked_terms(questions(requests)).collect()} == {"мира улица": 2, "мира": 1}
+    got = find(spark, {"a": "улица Мира 1", "b": "улица Мира 2 корпус 3", "c": "улица Новая"}, texts)
+    assert got == {i: ["a", "b"] for i in range(4)}
+
+
 def test_search_finds_pois_and_addresses(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="geoloom-search-")
     for name in os.listdir(sf0001):
