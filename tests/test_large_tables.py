@@ -8,7 +8,7 @@ import pytest
 from geoloom.operators.merge_lines import merge_lines
 from geoloom.plans import addresses, updates
 from geoloom.plans.gazetteer import Gazetteer
-from geoloom.plans.hierarchy import CHAIN
+from geoloom.plans.hierarchy import CHAIN, one_row_per_area
 from geoloom.plans.poi import Poi
 from geoloom.sources.entities import Snapshot, latest_entities
 from geoloom.sources.tables import load
@@ -106,3 +106,12 @@ def test_affected_rows_are_found_once(spark):
     reset = updates.reset_dependents(rows, affected)
     assert [(r["row_key"], r["country_id"], r["city_id"], r["was_reset"]) for r in reset.collect()] == [("h", "c", None, True)]
     assert "HashAggregate" not in plan(reset)
+
+
+def test_a_settlement_with_many_place_nodes_is_one_area(spark):
+    ring = [[(0.0, 0.0), (1.0, 0.0), (0.0, 1.0), (0.0, 0.0)]]
+    rows = [(f"20|r1|outer|{n}", 20, "r1", "outer", ring, True) for n in range(30)]
+    rows += [("20|w2||", 20, "w2", None, ring, True), ("20|w3||", 20, "w3", None, ring, False), ("20|n4||", 20, "n4", None, None, True)]
+    upper = spark.createDataFrame(rows, "row_key string, addr_type_id int, osm_key string, member_role string, "
+                                        "rings array<array<struct<x:double,y:double>>>, valid boolean")
+    assert sorted(r["row_key"] for r in one_row_per_area(upper).collect()) == ["20|r1|outer|0", "20|w2||"]
