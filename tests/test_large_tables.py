@@ -115,3 +115,8 @@ def test_a_settlement_with_many_place_nodes_is_one_area(spark):
     upper = spark.createDataFrame(rows, "row_key string, addr_type_id int, osm_key string, member_role string, "
                                         "rings array<array<struct<x:double,y:double>>>, valid boolean")
     assert sorted(r["row_key"] for r in one_row_per_area(upper).collect()) == ["20|r1|outer|0", "20|w2||"]
+
+
+def test_place_nodes_are_read_from_all_nodes_once(shops):
+    areas = addresses.Areas(Snapshot(shops))
+    assert "Scan parquet" not in plan(areas.place_nodes(["city"])) + plan(areas.settlement_nodes(["city"], [areas.places.selectExpr("id as node_id")]))
