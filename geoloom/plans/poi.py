@@ -18,11 +18,12 @@ from ..functions import geometry as G
 from ..functions import tags as TG
 from ..operators.assemble import assemble_rings
 from ..operators.spatial_join import covering, parent_frame, point_child
-from ..session import cut
+from ..session import cut, joinable
 from ..sources.entities import Snapshot, StoredSnapshot, osm_key
 from ..sources.tables import load
 from .addresses import house_rings
 from .catalog import LANGUAGES, catalog_exclusions, with_order
+from .hierarchy import one_row_per_area
 
 # Member roles whose ways outline a POI relation.
 POI_ROLES = ["", "outer"]
@@ -271,15 +272,15 @@ def poi_address(poi: Poi, gazetteer) -> DataFrame:
     per POI with one aggregation.
     """
     named = gazetteer.named
-    up = gazetteer.h.upper_rows.filter(F.col("rings").isNotNull() & F.col("valid"))
+    up = one_row_per_area(gazetteer.h.upper_rows)
     pos = poi.positions.filter(F.col("cx").isNotNull())
     pts = point_child(pos.select("osm_key", "cx", "cy"), "cx", "cy")
 
-    def cover(parents: DataFrame) -> DataFrame:
+    def cover(parents: DataFrame, **how) -> DataFrame:
         par = parent_frame(parents, F.col("row_key"), F.col("rings")).select(
             "pa_key", "pa_rings", "pa_xmin", "pa_ymin", "pa_xmax", "pa_ymax",
             F.col("addr_type_id").alias("pa_level"), F.col("area").alias("pa_area"))
-        return covering(pts, par, kind="point").select("osm_key", "pa_key", "pa_level", "pa_area")
+        return covering(pts, par, kind="point", **how).select("osm_key", "pa_key", "pa_level", "pa_area")
 
     chains = named.select(F.col("row_key").alias("pa_key"), F.col("addr_type_id").alias("pa_type"), "region_id", "city_id",
                           F.col("full_name").isNotNull().alias("is_named"))
@@ -298,20 +299,21 @@ def poi_address(poi: Poi, gazetteer) -> DataFrame:
         F.col("house_key").alias("pa_key"), F.col("addr_type_id").alias("pa_level"), F.lit(0.0).alias("pa_area"), "x", "y")
     at = points.join(pos, (F.col("x") == F.col("cx")) & (F.col("y") == F.col("cy"))).select("osm_key", "pa_key", "pa_level", "pa_area")
     own_house = poi.contacts.filter(F.col("addr_house").isNotNull()).select("osm_key")
-    found = cover(areas).unionByName(at).join(own_house, "osm_key", "left_anti").join(chains.filter("pa_type > 30 and is_named"), "pa_key")
+    found = cover(areas, cells_per_axis=2).unionByName(at).join(own_house, "osm_key", "left_anti").join(chains.filter("pa_type > 30 and is_named"), "pa_key")
     house = found.join(region.join(city, "osm_key"), "osm_key").filter(
         (F.col("region_id") == F.col("poi_region")) & (F.col("city_id") == F.col("poi_city")))
     house = house.groupBy("osm_key").agg(smallest.alias("key"))
 
     cands = (house.select("osm_key", "key", F.lit(1).alias("rank")).unionByName(settlements)
              .unionByName(region.select("osm_key", F.col("poi_region").alias("key"), F.lit(4).alias("rank"))))
-    win = cands.groupBy("osm_key").agg(F.min_by("key", "rank").alias("addr_in_id"), F.min("rank").alias("rank"))
+    win = cut(cands.groupBy("osm_key").agg(F.min_by("key", "rank").alias("addr_in_id"), F.min("rank").alias("rank")))
     kind = F.element_at(F.array(*[F.lit(k) for k in ADDRESS_RANK]), F.col("rank"))
     is_house = F.col("rank") == ADDRESS_RANK["house"]
     rows = named.select(F.col("row_key").alias("addr_in_id"), "addr_type_id", "full_name", "index_name", "country", "region",
                         "district", "city", "village", "street", "housenumber", "region_id", "district_id", "city_id")
-    # A street and a house can share a key.
-    out = pos.select("osm_key").join(win, "osm_key", "left").join(rows.filter("addr_type_id <> 30"), "addr_in_id", "left")
+    # A street and a house can share a key.  Only rows that a POI lies in are named and moved.
+    rows = rows.filter("addr_type_id <> 30").join(joinable(win.select("addr_in_id").distinct()), "addr_in_id", "left_semi")
+    out = pos.select("osm_key").join(win, "osm_key", "left").join(rows, "addr_in_id", "left")
     return out.select("osm_key", "addr_in_id", F.when(F.col("addr_in_id").isNotNull(), kind).alias("addr_in_type"), "addr_type_id",
                       F.when(is_house, F.col("addr_in_id")).alias("addr_house_id"),
                       F.col("region_id").alias("addr_region_id"), F.col("district_id").alias("addr_district_id"),

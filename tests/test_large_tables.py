@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from geoloom.operators.merge_lines import merge_lines
+from geoloom.operators.spatial_join import covering, parent_frame, point_child
 from geoloom.plans import addresses, updates
 from geoloom.plans.gazetteer import Gazetteer
 from geoloom.plans.hierarchy import CHAIN, one_row_per_area
@@ -120,3 +121,13 @@ def test_a_settlement_with_many_place_nodes_is_one_area(spark):
 def test_place_nodes_are_read_from_all_nodes_once(shops):
     areas = addresses.Areas(Snapshot(shops))
     assert "Scan parquet" not in plan(areas.place_nodes(["city"])) + plan(areas.settlement_nodes(["city"], [areas.places.selectExpr("id as node_id")]))
+
+
+def test_buildings_can_be_cut_into_few_cells(spark):
+    from pyspark.sql import functions as F
+    houses = [(i, [[(x, 0.0), (x + 0.7, 0.0), (x + 0.7, 0.7), (x, 0.7), (x, 0.0)]]) for i, x in enumerate(map(float, range(20)))]
+    houses = spark.createDataFrame(houses, "id int, shape array<array<struct<x:double,y:double>>>")
+    parents = parent_frame(houses, F.col("id"), F.col("shape")).drop("id", "shape")
+    spots = point_child(spark.createDataFrame([(i, i / 7, i / 200) for i in range(140)], "spot int, x double, y double"))
+    found = [sorted((r["spot"], r["pa_key"]) for r in covering(spots, parents, **how).collect()) for how in ({}, {"cells_per_axis": 2})]
+    assert found[0] == found[1] == [(i, int(i / 7)) for i in range(140) if i / 7 - int(i / 7) <= 0.7]
